@@ -23,6 +23,19 @@ BROADCAST_ROW_LIMIT = 200_000
 IN_MEMORY_QUANTILE_LIMIT = 1_000_000
 
 
+def allow_group_limit(spark, k: int) -> None:
+    """Lets Spark cut ranked groups map-side for limits up to ``k``.
+
+    Spark only inserts its per-task group limit below the shuffle of a
+    ``rank() <= k`` filter when k is within a session threshold (1000 by
+    default); this raises the threshold when needed, never lowers it.
+    """
+    key = "spark.sql.optimizer.windowGroupLimitThreshold"
+    current = int(spark.conf.get(key, "1000"))
+    if 0 <= current < k:
+        spark.conf.set(key, str(k))
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                     how: str = "inner") -> DataFrame:
     """Join on keys where NULL matches NULL; the keys appear once."""
