@@ -344,3 +344,24 @@ def pair_density(df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = 30
                       bin_index(F.col("_x"), F.col("_xlo"), F.col("_xhi"), bins).alias("x_bin"),
                       bin_index(F.col("_y"), F.col("_ylo"), F.col("_yhi"), bins).alias("y_bin"))
     return binned.groupBy(*keys, "x_bin", "y_bin").agg(F.count(F.lit(1)).cast("long").alias("count"))
+
+
+def crosstab(df: DataFrame, row: str, col: str, levels: Sequence[str]) -> DataFrame:
+    """Contingency counts: one row per ``row`` value with at least one
+    counted row, one column per level of ``col``; NULL keys are dropped and
+    empty cells are 0. Levels are given, so no extra pass finds them."""
+    d = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
+    p = d.groupBy(row).pivot(col, list(levels)).agg(F.count(F.lit(1)))
+    counted = d.where(F.col(col).isin(list(levels))).select(row).distinct()
+    p = p.join(counted, row, "left_semi")
+    return p.select(row, *[F.coalesce(F.col(f"`{lv}`"), F.lit(0)).cast("long").alias(lv)
+                           for lv in levels])
+
+
+def crosstab_row_pct(counts: DataFrame, row: str, levels: Sequence[str]) -> DataFrame:
+    """Each cell of a contingency table as a percentage of its row total."""
+    total = None
+    for lv in levels:
+        total = F.col(f"`{lv}`") if total is None else total + F.col(f"`{lv}`")
+    return counts.select(row, *[(F.lit(100.0) * F.col(f"`{lv}`") / total).alias(f"{lv}_pct")
+                                for lv in levels])
