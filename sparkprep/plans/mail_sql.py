@@ -88,18 +88,9 @@ FROM frequent WHERE label IN (0, 1) GROUP BY term
 
 MATRIX_SPARSITY = _BASE + """
 , n AS (SELECT (SELECT count(*) FROM docs) * (SELECT count(*) FROM terms) total,
-               (SELECT count(*) FROM (UNPIVOT INCLUDE NULLS r ON COLUMNS(* EXCLUDE (email_no, prediction))
-                                      INTO NAME term VALUE cnt) WHERE cnt IS NULL) missing_cells,
-               (SELECT count(*) FROM counts) stored)
-SELECT total total_cells, missing_cells,
-       (SELECT count(*) FROM (UNPIVOT r ON COLUMNS(* EXCLUDE (email_no, prediction)) INTO NAME term VALUE cnt)
-        WHERE cnt = 0) zero_cells,
-       total - (SELECT count(*) FROM (UNPIVOT r ON COLUMNS(* EXCLUDE (email_no, prediction)) INTO NAME term VALUE cnt)
-                WHERE cnt = 0) nonzero_cells,
-       (SELECT count(*) FROM (UNPIVOT r ON COLUMNS(* EXCLUDE (email_no, prediction)) INTO NAME term VALUE cnt)
-        WHERE cnt = 0) / total zero_share,
-       1 - (SELECT count(*) FROM (UNPIVOT r ON COLUMNS(* EXCLUDE (email_no, prediction)) INTO NAME term VALUE cnt)
-            WHERE cnt = 0) / total nonzero_share
+               (SELECT count(*) FROM cells) present, (SELECT count(*) FROM cells WHERE cnt = 0) zero)
+SELECT total total_cells, total - present missing_cells, zero zero_cells, total - zero nonzero_cells,
+       zero / total zero_share, (total - zero) / total nonzero_share
 FROM n
 """
 
