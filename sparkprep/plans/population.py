@@ -243,6 +243,17 @@ def approx_distinct_counts(spark: SparkSession, tables: str) -> DataFrame:
     return profile.approx_distinct_counts(raw(spark, tables))
 
 
+def one_hot(spark: SparkSession, tables: str) -> DataFrame:
+    """Boolean indicator columns for every category with at most 15 values,
+    the population band included with all four of its labels."""
+    df = features.dominant_column(with_total_band(coerced(spark, tables)), AGE_GROUPS,
+                                  "dominant_age_group")
+    cats = profile.categorical_columns(df, [LINE])
+    encoded = features.one_hot(df.select(LINE, *cats), cats, 15,
+                               levels={"population_band": TOTAL_BANDS + [TOTAL_BANDS_FALLBACK]})
+    return encoded
+
+
 # --- the prepared table and its report ---------------------------------------
 
 

@@ -128,3 +128,13 @@ SELECT recording_id, bin, lower, upper, count / (n * (upper - lower)) density FR
 
 
 AMPLITUDE_DENSITY = _amplitude_density()
+
+STREAM_QUALITY = f"""
+WITH w AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_id, sample_idx
+      ORDER BY received_at, CASE WHEN value IS NULL THEN 2 WHEN isnan(value) THEN 1 ELSE 0 END, value) rn
+  FROM ({CHANNEL_ROWS})) WHERE rn = 1)
+SELECT label, CAST(date_trunc('hour', received_at) AS TIMESTAMP) "hour", count(*) n_samples,
+       count(*) FILTER (WHERE value IS NULL OR NOT isfinite(value)) n_nonfinite
+FROM w GROUP BY ALL
+"""
