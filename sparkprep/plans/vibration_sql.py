@@ -108,7 +108,7 @@ POWER_SPECTRUM = f"""
 WITH r AS ({REPRESENTATIVE_RECORDINGS}),
 s AS (SELECT recording_id, label, file_id, value, pos - 1 AS n FROM ({segment_sql(16384)})
       WHERE file_id IN (SELECT file_id FROM r)),
-len AS (SELECT file_id, recording_id, label, count(*) nn, bool_and(isfinite(value)) ok FROM s GROUP BY ALL),
+len AS (SELECT file_id, recording_id, label, count(*) nn, bool_and(value IS NOT NULL AND isfinite(value)) ok FROM s GROUP BY ALL),
 k AS (SELECT len.*, k.k FROM len, range(0, 8193) k(k) WHERE k.k <= nn // 2)
 SELECT k.recording_id, k.label, CAST(k.k AS INTEGER) k, k.k * 12000.0 / k.nn freq_hz,
   CASE WHEN k.ok THEN (pow(sum(s.value * cos(2 * pi() * k.k * s.n / k.nn)), 2)

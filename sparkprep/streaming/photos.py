@@ -42,7 +42,8 @@ def run_photo_stream(spark: SparkSession, folder: str, out: str, glob: str = "*.
                      for c in ("n_files", "n_catalogued", "n_decoded", "pass_all")])
         write_version(counts, f"{out}/counts", batch_id)
 
-    reader = spark.readStream.schema(PHOTOS_SCHEMA).option("pathGlobFilter", glob)
+    reader = (spark.readStream.schema(PHOTOS_SCHEMA).option("pathGlobFilter", glob)
+              .option("recursiveFileLookup", True))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     run_available(reader.parquet(folder), handle, f"{out}/checkpoint")

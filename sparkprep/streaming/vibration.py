@@ -47,7 +47,8 @@ RECORDING_COLUMNS = ["recording_id", "file_id", "label", "load", "sample_idx", "
 
 def sample_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SAMPLES_SCHEMA).option("pathGlobFilter", glob)
+    reader = (spark.readStream.schema(SAMPLES_SCHEMA).option("pathGlobFilter", glob)
+              .option("recursiveFileLookup", True))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
