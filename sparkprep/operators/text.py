@@ -228,7 +228,10 @@ def near_duplicate_pairs(weights: DataFrame, id_col: str, threshold: float = 0.9
     spark = weights.sparkSession
     vec = weights.groupBy(id_col).agg(F.array_sort(F.collect_list(F.struct("term", "weight"))).alias("_vec"))
     groups = vec.groupBy("_vec").agg(F.array_sort(F.collect_list(col_of(id_col))).alias("_members"))
-    groups = groups.withColumn("_gid", F.sha2(F.to_json(F.col("_vec")), 256))
+    # Compact ids; the table is checkpointed so every branch sees the same ids.
+    from sparkprep.session import checkpoint_base
+    checkpoint_base(spark)
+    groups = groups.withColumn("_gid", F.monotonically_increasing_id()).checkpoint(eager=True)
     reps = groups.select("_gid", F.inline("_vec"))
     df = reps.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
     ordered = reps.join(df, "term")
@@ -245,10 +248,7 @@ def near_duplicate_pairs(weights: DataFrame, id_col: str, threshold: float = 0.9
     a = prefix.select(F.col("_gid").alias("_a"), "term")
     b = prefix.select(F.col("_gid").alias("_b"), "term")
     cand = a.join(b, "term").where(F.col("_a") < F.col("_b")).select("_a", "_b").distinct()
-    va = reps.select(F.col("_gid").alias("_a"), "term", F.col("weight").alias("_wa"))
-    vb = reps.select(F.col("_gid").alias("_b"), "term", F.col("weight").alias("_wb"))
-    scored = cand.join(va, "_a").join(vb, ["_b", "term"]).groupBy("_a", "_b").agg(
-        F.sum(F.col("_wa") * F.col("_wb")).alias("cosine"))
+    scored = _score_pairs(cand, groups, reps)
     scored = scored.where(F.round(F.col("cosine"), digits) >= F.lit(threshold))
     members = groups.select("_gid", "_members")
     across = (scored.join(members.select(F.col("_gid").alias("_a"), F.col("_members").alias("_ma")), "_a")
@@ -268,6 +268,44 @@ def near_duplicate_pairs(weights: DataFrame, id_col: str, threshold: float = 0.9
     return pairs.select(lo.alias("email_a"), hi.alias("email_b"), "cosine")
 
 
+# Largest number of distinct terms for which pairs are scored on dense
+# vectors with a generated sum of products.
+DENSE_TERMS_LIMIT = 1024
+
+
+def _balanced_sum(terms: list) -> F.Column:
+    while len(terms) > 1:
+        terms = [terms[i] + terms[i + 1] if i + 1 < len(terms) else terms[i]
+                 for i in range(0, len(terms), 2)]
+    return terms[0]
+
+
+def _score_pairs(cand: DataFrame, groups: DataFrame, reps: DataFrame) -> DataFrame:
+    """Exact dot products of candidate pairs (_a, _b) of vector ids.
+
+    With few distinct terms, each vector becomes a dense array and the dot
+    product a generated sum of products, which Spark compiles; vectors are
+    broadcast only below a checked row count. Otherwise the pairs are
+    scored by joining term weights on both sides.
+    """
+    terms = sorted(r[0] for r in reps.select("term").distinct().limit(DENSE_TERMS_LIMIT + 1).collect())
+    if len(terms) <= DENSE_TERMS_LIMIT:
+        names = F.array(*[F.lit(t) for t in terms])
+        dense = groups.select("_gid", F.transform(
+            names, lambda t: F.coalesce(F.element_at(F.map_from_entries("_vec"), t), F.lit(0.0))).alias("_d"))
+        small = dense.count() <= BROADCAST_ROW_LIMIT
+        da = dense.select(F.col("_gid").alias("_a"), F.col("_d").alias("_da"))
+        db = dense.select(F.col("_gid").alias("_b"), F.col("_d").alias("_db"))
+        if small:
+            da, db = F.broadcast(da), F.broadcast(db)
+        dot = _balanced_sum([F.col("_da")[i] * F.col("_db")[i] for i in range(len(terms))])
+        return cand.join(da, "_a").join(db, "_b").select("_a", "_b", dot.alias("cosine"))
+    va = reps.select(F.col("_gid").alias("_a"), "term", F.col("weight").alias("_wa"))
+    vb = reps.select(F.col("_gid").alias("_b"), "term", F.col("weight").alias("_wb"))
+    return cand.join(va, "_a").join(vb, ["_b", "term"]).groupBy("_a", "_b").agg(
+        F.sum(F.col("_wa") * F.col("_wb")).alias("cosine"))
+
+
 def matrix_sparsity(m: TermMatrix) -> DataFrame:
     """Missing, zero and non-zero cells of the matrix with shares; missing
     cells count as non-zero, as in a dense count of non-zeros."""
