@@ -61,24 +61,21 @@ def sorted_positions(df: DataFrame, order_by: Sequence[Column], by: Sequence[str
     The order should be total (ties broken) unless tied rows are identical.
     The sorted rows are checkpointed, which also cuts their lineage.
     """
-    from sparkprep.session import checkpoint_base
-    checkpoint_base(df.sparkSession)
+    from sparkprep.session import durable
     keys = [F.col(b).asc_nulls_first() for b in by] + list(order_by)
     # Both the counts and the rows must see the same partitions, so the
     # sorted rows are written once to the checkpoint folder.
-    s = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-         .withColumn("__sp_pid", F.spark_partition_id())
-         .withColumn("__sp_rid", F.monotonically_increasing_id())
-         .checkpoint(eager=True))
+    s = durable(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                .withColumn("__sp_pid", F.spark_partition_id())
+                .withColumn("__sp_rid", F.monotonically_increasing_id()))
     counts = s.groupBy("__sp_pid", *by).agg(F.count(F.lit(1)).alias("__sp_cnt"),
                                          F.min("__sp_rid").alias("__sp_first"))
     grp = Window.partitionBy(*[F.col(b) for b in by]) if by else Window.partitionBy()
     before = grp.orderBy("__sp_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (counts
-               .withColumn("__sp_start", F.coalesce(F.sum("__sp_cnt").over(before), F.lit(0)))
-               .withColumn(n_col, F.sum("__sp_cnt").over(grp))
-               .drop("__sp_cnt")
-               .checkpoint(eager=True))
+    offsets = durable(counts
+                      .withColumn("__sp_start", F.coalesce(F.sum("__sp_cnt").over(before), F.lit(0)))
+                      .withColumn(n_col, F.sum("__sp_cnt").over(grp))
+                      .drop("__sp_cnt"))
     # Broadcast the offsets only below a checked row count; beyond it the
     # join shuffles both sides on (partition, group).
     if offsets.count() <= BROADCAST_ROW_LIMIT:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.functions import col_of
 from sparkprep.operators.stats import BROADCAST_ROW_LIMIT, allow_group_limit
+from sparkprep.session import durable
 
 # A token: a maximal run of Unicode letters, digits and '_' of length >= 2.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -43,9 +44,10 @@ def term_matrix(wide: DataFrame, doc_col: str, label_col: str) -> TermMatrix:
     term_cols = [c for c in wide.columns if c not in (doc_col, label_col)]
     spark = wide.sparkSession
     # One array per row keeps equality tests and shuffles narrow, however
-    # many term columns there are.
-    compact = wide.select(col_of(doc_col).alias(doc_col), col_of(label_col).alias("_label"),
-                          F.array(*[col_of(c).cast("long") for c in term_cols]).alias("_v"))
+    # many term columns there are. The wide scan runs once: the narrow rows
+    # are written to the checkpoint folder and every output reads them.
+    compact = durable(wide.select(col_of(doc_col).alias(doc_col), col_of(label_col).alias("_label"),
+                                  F.array(*[col_of(c).cast("long") for c in term_cols]).alias("_v")))
     distinct = compact.distinct()
     per_doc = distinct.groupBy(doc_col).agg(F.count(F.lit(1)).alias("_rows"))
     good = per_doc.where(F.col("_rows") == 1).select(doc_col)
@@ -180,8 +182,10 @@ def tfidf_weights(token_counts: DataFrame, vocabulary: DataFrame, id_col: str) -
     vocab = F.broadcast(vocabulary.select("term", "idf"))
     raw = token_counts.join(vocab, token_counts["token"] == vocab["term"]).select(
         id_col, "term", (F.col("count") * F.col("idf")).alias("_raw"))
-    norms = raw.groupBy(id_col).agg(F.sqrt(F.sum(F.col("_raw") * F.col("_raw"))).alias("_norm"))
-    return raw.join(norms, id_col).select(id_col, "term", (F.col("_raw") / F.col("_norm")).alias("weight"))
+    # A document holds at most max_features terms, so a window per document
+    # is bounded and saves the join back of a separate aggregate.
+    norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(id_col)))
+    return raw.select(id_col, "term", (F.col("_raw") / norm).alias("weight"))
 
 
 def top_mean_weights(weights: DataFrame, docs: DataFrame, id_col: str, k: int = 10) -> DataFrame:
@@ -229,9 +233,7 @@ def near_duplicate_pairs(weights: DataFrame, id_col: str, threshold: float = 0.9
     vec = weights.groupBy(id_col).agg(F.array_sort(F.collect_list(F.struct("term", "weight"))).alias("_vec"))
     groups = vec.groupBy("_vec").agg(F.array_sort(F.collect_list(col_of(id_col))).alias("_members"))
     # Compact ids; the table is checkpointed so every branch sees the same ids.
-    from sparkprep.session import checkpoint_base
-    checkpoint_base(spark)
-    groups = groups.withColumn("_gid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    groups = durable(groups.withColumn("_gid", F.monotonically_increasing_id()))
     reps = groups.select("_gid", F.inline("_vec"))
     df = reps.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
     ordered = reps.join(df, "term")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.operators import text as X
 from sparkprep.operators import stats
-from sparkprep.session import run_folder
+from sparkprep.session import durable, run_folder
 from sparkprep.sources import files
 from sparkprep.sources.tables import read_mail_matrix, read_mail_queries
 
@@ -125,7 +125,8 @@ def token_counts(spark: SparkSession, tables: str) -> DataFrame:
 def fitted(spark: SparkSession, tables: str) -> tuple[X.TermMatrix, DataFrame, DataFrame]:
     """(matrix, vocabulary, weights) of the TF-IDF fit."""
     m = matrix(spark, tables)
-    toks = token_table(m)
+    # Both the vocabulary and the weights read the token counts.
+    toks = durable(token_table(m))
     n_docs = m.docs.count()
     vocab = X.tfidf_vocabulary(toks, n_docs, DOC, 5, 500)
     return m, vocab, X.tfidf_weights(toks, vocab, DOC)

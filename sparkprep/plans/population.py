@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.operators import clean, features, profile, sampling, stats
-from sparkprep.session import run_folder
+from sparkprep.session import durable, run_folder
 from sparkprep.sources import files
 from sparkprep.sources.tables import POPULATION_SCHEMA, read_population
 
@@ -284,7 +284,7 @@ def prepare(df_raw: DataFrame) -> Prepared:
     df = features.dominant_column(df, AGE_GROUPS, "dominant_age_group")
     df = clean.impute_median(df, MEASURES)
     df = clean.impute_mode(df, CATEGORIES)
-    deduped = clean.drop_duplicate_rows(df, LINE).checkpoint(eager=True)
+    deduped = durable(clean.drop_duplicate_rows(df, LINE))
     counts = df_raw.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
     kept = deduped.count()
     clipped = clean.winsorize(deduped, MEASURES)
@@ -353,7 +353,7 @@ def population_csv_export(spark: SparkSession, tables: str) -> DataFrame:
     Raises if the row count read back differs from the count written.
     """
     out = run_folder(spark, "population-csv")
-    prepared = prepare(raw(spark, tables)).table.checkpoint(eager=True)
+    prepared = durable(prepare(raw(spark, tables)).table)
     files.write_csv(prepared, f"{out}/csv")
     back = files.read_csv_typed(spark, f"{out}/csv", prepared.schema)
     written, read_back = prepared.count(), back.count()

@@ -52,3 +52,19 @@ def checkpoint_base(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint base for one run of a job."""
     return f"{checkpoint_base(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def durable(df):
+    """The DataFrame written to the checkpoint folder, with its lineage cut.
+
+    The rows are cached while the checkpoint is written, so the plan runs
+    once rather than once for the count and again for the write; the cache
+    is released afterwards. A lost executor then recomputes nothing older
+    than the checkpoint.
+    """
+    from pyspark import StorageLevel
+    checkpoint_base(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
