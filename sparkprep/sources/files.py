@@ -97,3 +97,58 @@ def read_image_files(spark: SparkSession, folder: str, glob: str = "*.bmp",
     if with_content:
         cols.append(F.col("content"))
     return df.select(*cols)
+
+
+SIGNAL_ROWS_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("variable", T.StringType()),
+    T.StructField("sample_idx", T.LongType()), T.StructField("value", T.DoubleType()),
+    T.StructField("error", T.StringType()),
+])
+
+
+def _decode_signal_batches(batches, channel: str):
+    import pandas as pd
+
+    from sparkprep.functions.matfile import choose_channel, read_variables
+
+    for pdf in batches:
+        frames = []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            try:
+                variables = read_variables(bytes(content))
+            except (ValueError, EOFError, OSError) as exc:
+                frames.append(pd.DataFrame({"path": [path], "variable": [None], "sample_idx": [None],
+                                            "value": [None], "error": [str(exc) or type(exc).__name__]}))
+                continue
+            chosen = choose_channel([n for n, _ in variables], channel)
+            values = dict(variables).get(chosen) if chosen else None
+            if values is None:
+                frames.append(pd.DataFrame({"path": [path], "variable": [None], "sample_idx": [None],
+                                            "value": [None], "error": ["no numeric variable"]}))
+                continue
+            frames.append(pd.DataFrame({"path": path, "variable": chosen,
+                                        "sample_idx": range(len(values)), "value": values, "error": None}))
+        if frames:
+            yield pd.concat(frames, ignore_index=True)
+
+
+def read_signal_files(spark: SparkSession, folder: str, channel: str = "DE_time",
+                      glob: str = "*.mat") -> DataFrame:
+    """Decodes a folder of Level 5 MAT recordings into long sample rows.
+
+    Each file is listed by Spark's binary file source, decoded on an
+    executor, and its chosen variable (the first whose name contains
+    ``channel``, else the first not starting with '_') flattened into
+    (recording_id, label, load, sample_idx, value) rows; label and load come
+    from the file name. Files that cannot be read come back as one row with
+    ``error`` set and no samples, so nothing is dropped silently.
+    """
+    from sparkprep.operators.signals import parse_recording_names
+
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+               .option("recursiveFileLookup", True).load(folder).select("path", "content"))
+    rows = listing.mapInPandas(lambda it: _decode_signal_batches(it, channel), SIGNAL_ROWS_SCHEMA)
+    named = rows.withColumn("file_name", F.substring_index(F.col("path"), "/", -1)) \
+                .withColumn("variables", F.array())
+    parsed = parse_recording_names(named).drop("variables", "channel")
+    return parsed.select("path", "recording_id", "label", "load", "variable", "sample_idx", "value", "error")

@@ -2,6 +2,7 @@
 
 import math
 import struct
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from sparkprep.functions import keyed_normal
 from sparkprep.functions.bmp import pixel_stats
 from sparkprep.operators import clean, features, images, profile, sampling, signals, stats, text
+from sparkprep.sources import files as files_io
 
 
 def one_col(spark, values, name="v", dtype="double"):
@@ -300,3 +302,41 @@ def test_describe_features_examples(spark):
     got = {r.column_name: (r.distinct_count, r.examples) for r in profile.describe_features(df, "row_id").collect()}
     assert got["d"] == (3, "1215.2; 123456789.0; 50.0")
     assert got["s"] == (2, "y; x; x")
+
+
+def mat_file(variables, compress: bool) -> bytes:
+    """A little-endian Level 5 MAT file holding double matrices, made up for the test."""
+    def element(typ, payload):
+        pad = (-len(payload)) % 8
+        return struct.pack("<II", typ, len(payload)) + payload + b"\0" * pad
+
+    out = b"MATLAB 5.0 MAT-file, made up for a test".ljust(116, b" ") + b"\0" * 8 + struct.pack("<H", 0x0100) + b"IM"
+    for name, arr in variables:
+        arr = np.atleast_2d(np.asarray(arr, dtype="float64"))
+        body = (element(6, struct.pack("<II", 6, 0)) + element(5, struct.pack("<ii", *arr.shape))
+                + element(1, name.encode()) + element(9, arr.ravel(order="F").tobytes()))
+        matrix = element(14, body)
+        out += struct.pack("<II", 15, len(zlib.compress(matrix))) + zlib.compress(matrix) if compress else matrix
+    return out
+
+
+def test_read_signal_files_decodes_mat(spark, scratch):
+    import os
+    signal = np.sin(np.arange(50) / 3.0)
+    os.makedirs(os.path.join(scratch, "rec"))
+    with open(os.path.join(scratch, "rec", "IR007_s1_2.mat"), "wb") as fh:
+        fh.write(mat_file([("X1_FE_time", np.ones((5, 1))), ("X1_DE_time", signal.reshape(-1, 1)),
+                           ("X1RPM", [[1797.0]])], compress=True))
+    with open(os.path.join(scratch, "rec", "Normal_s2_0.mat"), "wb") as fh:
+        fh.write(mat_file([("grid", [[1.0, 2.0, 3.0], [4.0, 5.0, 6.0]])], compress=False))
+    with open(os.path.join(scratch, "rec", "broken_s3_0.mat"), "wb") as fh:
+        fh.write(b"not a mat file, made up for the test")
+    df = files_io.read_signal_files(spark, os.path.join(scratch, "rec"))
+    rows = df.orderBy("recording_id", "sample_idx").collect()
+    ir = [r for r in rows if r.recording_id == "IR007_s1_2"]
+    assert [r.variable for r in ir][:1] == ["X1_DE_time"] and (ir[0].label, ir[0].load) == ("IR", 2)
+    assert np.allclose([r.value for r in ir], signal)
+    grid = [r.value for r in rows if r.recording_id == "Normal_s2_0"]
+    assert grid == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0]
+    broken = [r for r in rows if r.recording_id == "broken_s3_0"]
+    assert len(broken) == 1 and broken[0].error and broken[0].value is None
