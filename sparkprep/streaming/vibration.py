@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from sparkprep.functions import is_finite
 from sparkprep.operators import signals as S
-from sparkprep.session import run_folder
+from sparkprep.session import durable, run_folder
 from sparkprep.sources.tables import SAMPLES_SCHEMA, SIGNAL_FILES_SCHEMA
 from sparkprep.streaming.common import (latest, latest_before, run_available, utc_hour,
                                         versions_before, write_version)
@@ -54,6 +54,18 @@ def sample_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
+def _index_ranges(rows: DataFrame):
+    """A filter matching each file's sample-index range in ``rows`` (one
+    range per catalogued file present, so a short disjunction)."""
+    ranges = rows.groupBy("file_id").agg(F.min("sample_idx").alias("lo"),
+                                         F.max("sample_idx").alias("hi")).collect()
+    cond = F.lit(False)
+    for r in ranges:
+        cond = cond | ((F.col("file_id") == F.lit(r["file_id"]))
+                       & F.col("sample_idx").between(r["lo"], r["hi"]))
+    return cond
+
+
 def run_sample_stream(spark: SparkSession, samples_folder: str, files_path: str, out: str,
                       glob: str = "*.parquet", segment: int = S.SEGMENT,
                       keep_features: bool = False, max_files_per_trigger: int | None = None) -> None:
@@ -71,10 +83,15 @@ def run_sample_stream(spark: SparkSession, samples_folder: str, files_path: str,
         held = latest_before(s, f"{out}/held", SAMPLES_SCHEMA, batch_id)
         rows = batch.select(*SAMPLES_SCHEMA.names).unionByName(held)
         write_version(rows.join(catalog.select("file_id"), "file_id", "left_anti"), f"{out}/held", batch_id)
-        winners = S.dedupe_samples(S.channel_samples(rows, S.accepted_files(catalog)))
+        winners = durable(S.dedupe_samples(S.channel_samples(rows, S.accepted_files(catalog))))
         written = versions_before(s, f"{out}/recordings", WRITTEN_SCHEMA, batch_id)
+        # Only keys inside each file's index range of this batch can clash;
+        # the ranges are pushed into the scan, and since every batch is
+        # written sorted by (file_id, sample_idx), row-group statistics skip
+        # the rest of the table.
+        written = written.where(_index_ranges(winners))
         new = winners.join(written.select("file_id", "sample_idx"), ["file_id", "sample_idx"], "left_anti") \
-                     .select(*WRITTEN_SCHEMA.names)
+                     .select(*WRITTEN_SCHEMA.names).sortWithinPartitions("file_id", "sample_idx")
         write_version(new, f"{out}/recordings", batch_id)
         new = s.read.schema(WRITTEN_SCHEMA).parquet(f"{out}/recordings/batch_id={batch_id}")
         counts = new.groupBy("label", utc_hour(F.col("received_at")).alias("hour")).agg(
