@@ -362,3 +362,16 @@ def crosstab_row_pct(counts: DataFrame, row: str, levels: Sequence[str]) -> Data
         total = F.col(f"`{lv}`") if total is None else total + F.col(f"`{lv}`")
     return counts.select(row, *[(F.lit(100.0) * F.col(f"`{lv}`") / total).alias(f"{lv}_pct")
                                 for lv in levels])
+
+
+def pivot_mean(df: DataFrame, index: str, columns: str, value: str,
+               prefix: str | None = None, levels: Sequence | None = None) -> DataFrame:
+    """Mean of ``value`` per (index, columns) cell, one column per level of
+    ``columns`` (named ``<prefix><level>``); NULL where a cell has no value.
+    Levels are found with one small distinct query unless given."""
+    d = df.where(F.col(columns).isNotNull())
+    if levels is None:
+        levels = sorted(r[0] for r in d.select(columns).distinct().collect())
+    p = d.groupBy(index).pivot(columns, list(levels)).agg(F.avg(value))
+    name = prefix if prefix is not None else f"{columns}_"
+    return p.select(index, *[F.col(f"`{lv}`").alias(f"{name}{lv}") for lv in levels])

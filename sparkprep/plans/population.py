@@ -305,14 +305,21 @@ def prepare(df_raw: DataFrame) -> Prepared:
 def prepare_population_table(spark: SparkSession, tables: str) -> DataFrame:
     """The prepared population table, written to a run folder and read back.
 
-    Also writes the raw table's basic profile beside it.
+    Also writes the raw table's basic profile and the row and column counts
+    of each stage beside it.
     """
     out = run_folder(spark, "population")
     df_raw = raw(spark, tables)
     profile.basic_info(df_raw, no_role=[LINE]).coalesce(1).write.parquet(f"{out}/raw_profile")
     prepared = prepare(df_raw)
     prepared.table.write.parquet(f"{out}/prepared")
-    return spark.read.parquet(f"{out}/prepared")
+    back = spark.read.parquet(f"{out}/prepared")
+    stages = [("raw", prepared.raw_rows, prepared.raw_columns),
+              ("deduplicated", prepared.raw_rows - prepared.duplicates_removed, None),
+              ("prepared", back.count(), len(back.columns))]
+    spark.createDataFrame(stages, "stage string, rows long, columns int").coalesce(1) \
+        .write.parquet(f"{out}/stage_stats")
+    return back
 
 
 def report_row(spark: SparkSession, df_raw: DataFrame) -> DataFrame:

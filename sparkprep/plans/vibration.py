@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.functions import is_finite
 from sparkprep.operators import signals as S
-from sparkprep.operators.stats import boxplot_stats
+from sparkprep.operators.stats import boxplot_stats, pivot_mean
 from sparkprep.session import run_folder
 from sparkprep.sources import files
 from sparkprep.sources.tables import read_samples, read_signal_files
@@ -145,11 +145,7 @@ def class_feature_means(spark: SparkSession, tables: str) -> DataFrame:
 
 def rms_by_class_and_load(spark: SparkSession, tables: str) -> DataFrame:
     """Mean segment RMS with fault classes as rows and loads as columns."""
-    feats = features_table(spark, tables).where(F.col("load").isNotNull())
-    loads = sorted(r[0] for r in feats.select("load").distinct().collect())
-    pivot = feats.groupBy("label").pivot("load", loads).agg(F.avg("rms"))
-    out = pivot.select("label", *[F.col(str(v)).alias(f"load_{v}") for v in loads])
-    return out
+    return pivot_mean(features_table(spark, tables), "label", "load", "rms", prefix="load_")
 
 
 def feature_boxplot_by_class(spark: SparkSession, tables: str) -> DataFrame:
