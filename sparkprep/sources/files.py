@@ -16,7 +16,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Writes a CSV folder: UTF-8 without byte-order mark, one header line,
     comma separators, RFC 4180 quoting (fields with commas, quotes or line
     breaks are quoted, inner quotes doubled). NULL is an empty unquoted
-    field; an empty string is written as "" so the two stay apart."""
+    field; an empty string is written as "" so the two stay apart. Leading
+    and trailing spaces are kept."""
     (df.write.mode("errorifexists")
        .option("header", True)
        .option("encoding", "UTF-8")
@@ -24,6 +25,8 @@ def write_csv(df: DataFrame, path: str) -> None:
        .option("escape", '"')
        .option("nullValue", None)
        .option("emptyValue", '""')
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
 
@@ -37,6 +40,8 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
             .option("multiLine", True)
             .option("nullValue", None)
             .option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST")
             .csv(path))
 
