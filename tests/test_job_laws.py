@@ -178,3 +178,18 @@ def test_reports_agree_with_their_parts(spark, data_root, scale):
     p = population.population_report(spark, path).collect()[0]
     assert p.prepared_rows == p.raw_rows - p.duplicates_removed and p.entity_column == "country"
     assert p.numeric_columns == ["pop_0_14", "pop_15_64", "pop_65_plus", "urban_pct", "year"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_describe_features_by_brute_force(spark, data_root, scale):
+    path = folder(data_root, scale)
+    raw = table(path, "population_by_age").sort_values("row_id")
+    got = {r.column_name: r for r in population.describe_features(spark, path).collect()}
+    assert set(got) == set(raw.columns) - {"row_id"}
+    for c in got:
+        values = raw[c].dropna()
+        assert got[c].distinct_count == values.nunique()
+        first = values.head(3).tolist()
+        text = [repr(float(v)) if raw[c].dtype.kind == "f" else str(int(v)) if raw[c].dtype.kind in "iu" else v
+                for v in first]
+        assert got[c].examples == "; ".join(text)
