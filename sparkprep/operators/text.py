@@ -229,17 +229,17 @@ def near_duplicate_pairs(weights: DataFrame, id_col: str, threshold: float = 0.9
     candidate; candidates are then scored exactly on the full vectors.
     """
     t = threshold - 0.5 * 10 ** (-digits)
-    spark = weights.sparkSession
     vec = weights.groupBy(id_col).agg(F.array_sort(F.collect_list(F.struct("term", "weight"))).alias("_vec"))
-    groups = vec.groupBy("_vec").agg(F.array_sort(F.collect_list(col_of(id_col))).alias("_members"))
-    # Compact ids; the table is checkpointed so every branch sees the same ids.
-    groups = durable(groups.withColumn("_gid", F.monotonically_increasing_id()))
+    # One id per distinct vector; documents map to it through a join, so a
+    # large group of copies is never gathered into one row. The ids are
+    # checkpointed so every branch sees the same ones.
+    groups = durable(vec.select("_vec").distinct().withColumn("_gid", F.monotonically_increasing_id()))
+    doc_gid = vec.join(groups, "_vec").select(col_of(id_col).alias("_doc"), "_gid")
     reps = groups.select("_gid", F.inline("_vec"))
     df = reps.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
     ordered = reps.join(df, "term")
     w = Window.partitionBy("_gid").orderBy(F.col("_df").asc(), F.col("term").asc())
-    rest = Window.partitionBy("_gid").orderBy(F.col("_df").asc(), F.col("term").asc()) \
-                 .rowsBetween(1, Window.unboundedFollowing)
+    rest = w.rowsBetween(1, Window.unboundedFollowing)
     ordered = ordered.withColumn("_rest", F.sqrt(F.coalesce(F.sum(F.col("weight") * F.col("weight")).over(rest),
                                                             F.lit(0.0))))
     # The prefix runs up to and including the first term after which the
@@ -252,18 +252,15 @@ def near_duplicate_pairs(weights: DataFrame, id_col: str, threshold: float = 0.9
     cand = a.join(b, "term").where(F.col("_a") < F.col("_b")).select("_a", "_b").distinct()
     scored = _score_pairs(cand, groups, reps)
     scored = scored.where(F.round(F.col("cosine"), digits) >= F.lit(threshold))
-    members = groups.select("_gid", "_members")
-    across = (scored.join(members.select(F.col("_gid").alias("_a"), F.col("_members").alias("_ma")), "_a")
-                    .join(members.select(F.col("_gid").alias("_b"), F.col("_members").alias("_mb")), "_b")
-                    .select(F.explode("_ma").alias("_x"), "_mb", "cosine")
-                    .select("_x", F.explode("_mb").alias("_y"), "cosine"))
-    self_dot = groups.select("_members", F.aggregate(F.col("_vec"), F.lit(0.0),
-                                                     lambda acc, s: acc + s["weight"] * s["weight"]).alias("cosine"))
-    within = (self_dot.where(F.size("_members") > 1)
-              .select(F.posexplode("_members").alias("_i", "_x"), "_members", "cosine")
-              .select("_x", F.explode(F.slice("_members", F.col("_i") + 2, F.lit(1 << 30))).alias("_y"),
-                      "cosine")
-              .where(F.round(F.col("cosine"), digits) >= F.lit(threshold)))
+    da = doc_gid.select(F.col("_doc").alias("_x"), F.col("_gid").alias("_a"))
+    db = doc_gid.select(F.col("_doc").alias("_y"), F.col("_gid").alias("_b"))
+    across = scored.join(da, "_a").join(db, "_b").select("_x", "_y", "cosine")
+    self_dot = groups.select("_gid", F.aggregate(F.col("_vec"), F.lit(0.0),
+                                                 lambda acc, e: acc + e["weight"] * e["weight"]).alias("cosine"))
+    self_dot = self_dot.where(F.round(F.col("cosine"), digits) >= F.lit(threshold))
+    dx = doc_gid.select(F.col("_doc").alias("_x"), "_gid")
+    dy = doc_gid.select(F.col("_doc").alias("_y"), "_gid")
+    within = dx.join(dy, "_gid").where(F.col("_x") < F.col("_y")).join(self_dot, "_gid").select("_x", "_y", "cosine")
     pairs = across.unionByName(within)
     lo = F.least("_x", "_y")
     hi = F.greatest("_x", "_y")
