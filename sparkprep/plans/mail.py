@@ -60,12 +60,15 @@ def document_lengths(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_length_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """Mean, median, minimum and maximum mail length in words."""
-    lengths = X.document_lengths(matrix(spark, tables)).withColumn("_g", F.lit("all"))
-    q = stats.quantiles(lengths, "total_words", {"median": 0.5}, ["_g"])
-    basic = lengths.groupBy("_g").agg(F.avg("total_words").alias("mean"),
-                                      F.min("total_words").alias("min"), F.max("total_words").alias("max"))
-    return basic.join(q, "_g").select("mean", "median", F.col("min").cast("long"), F.col("max").cast("long"))
+    """Mean, median, minimum and maximum mail length in words (two one-row
+    aggregates, combined on the driver)."""
+    lengths = X.document_lengths(matrix(spark, tables))
+    basic = lengths.agg(F.avg("total_words").alias("mean"), F.min("total_words").alias("min"),
+                        F.max("total_words").alias("max")).collect()[0]
+    med = stats.quantiles(lengths, "total_words", {"median": 0.5}).collect()
+    median = float(med[0]["median"]) if med and med[0]["median"] is not None else None
+    return spark.createDataFrame([(basic["mean"], median, basic["min"], basic["max"])],
+                                 "mean double, median double, min long, max long")
 
 
 def length_histogram_by_class(spark: SparkSession, tables: str) -> DataFrame:
