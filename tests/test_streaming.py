@@ -102,3 +102,34 @@ def test_csv_reader_infers_types(spark, scratch):
     df = file_io.read_csv(spark, path)
     assert dict(df.dtypes) == {"name": "string", "n": "bigint", "x": "double", "d": "string"}
     assert [r.n for r in df.orderBy("name").collect()] == [1, None, 3]
+
+
+def test_photo_stream_resumes_and_counts_per_day(spark, scratch):
+    # made-up photo files: two valid bitmaps, a cut-short one, a text note
+    # with an image name, an unparsable name and a file of another type
+    from sparkprep.sources.tables import PHOTOS_SCHEMA
+    from sparkprep.streaming import photos
+    from test_operators import bmp24
+
+    good = bmp24([[(x * 4, y * 4, 100) for x in range(60)] for y in range(60)])
+    grey = bmp24([[(128, 128, 128)] * 20 for _ in range(20)])
+    day1, day2 = dt.datetime(2026, 3, 1, 23, 30), dt.datetime(2026, 3, 2, 0, 30)
+    first = [("f/25_0_1_1.jpg.chip.bmp", day1, len(good), good),
+             ("f/30_1_2_2.bmp", day1, len(grey), grey),
+             ("f/40_1_0_3.bmp", day1, 10, good[:-7]),
+             ("f/x_1_0_4.bmp", day1, 4, b"abcd")]
+    second = [("f/50_0_4_5.bmp", day2, len(good), good),
+              ("f/60_1_4_6.bmp", day2, 30, b"a text note, made up for the test"),
+              ("f/readme.txt", day2, 3, b"abc")]
+    landing, out = os.path.join(scratch, "photos"), os.path.join(scratch, "out")
+    spark.createDataFrame(first, PHOTOS_SCHEMA).coalesce(1).write.parquet(f"{landing}/part0")
+    photos.run_photo_stream(spark, landing, out)
+    spark.createDataFrame(second, PHOTOS_SCHEMA).coalesce(1).write.parquet(f"{landing}/part1")
+    photos.run_photo_stream(spark, landing, out)
+    photos.run_photo_stream(spark, landing, out)
+    got = {(r.day.isoformat(), r.n_files, r.n_catalogued, r.n_decoded, r.pass_all)
+           for r in photos.day_counts(spark, out).collect()}
+    # the gradient images pass every gate; the grey one is flat and small
+    assert got == {("2026-03-01", 4, 3, 2, 1), ("2026-03-02", 3, 2, 1, 1)}
+    catalog = spark.read.parquet(f"{out}/catalog")
+    assert catalog.count() == 5 and catalog.select("path").distinct().count() == 5
