@@ -106,17 +106,14 @@ def drop_duplicate_rows(df: DataFrame, order_by: str | None = None,
 
 def duplicate_summary(df: DataFrame, order_by: str | None = None) -> DataFrame:
     """Rows before, duplicates removed, rows after and column count, lines
-    compared on every column but ``order_by``."""
+    compared on every column but ``order_by``. One grouped pass: the copies
+    of a line are counted map-side, then the groups are summed."""
     keys = [c for c in df.columns if c != order_by]
-    distinct = df.select(*[col_of(c) for c in keys]).distinct()
-    n_cols = len(df.columns)
-    before = df.agg(F.count(F.lit(1)).alias("rows_before"))
-    after = distinct.agg(F.count(F.lit(1)).alias("rows_after"))
-    b = before.collect()[0]["rows_before"]
-    a = after.collect()[0]["rows_after"]
-    return df.sparkSession.createDataFrame(
-        [(b, b - a, a, n_cols)],
-        "rows_before long, duplicates_removed long, rows_after long, columns_after int")
+    groups = df.groupBy(*[col_of(c) for c in keys]).agg(F.count(F.lit(1)).alias("_copies"))
+    totals = groups.agg(F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_before"),
+                        F.count(F.lit(1)).cast("long").alias("rows_after"))
+    return totals.select("rows_before", (F.col("rows_before") - F.col("rows_after")).alias("duplicates_removed"),
+                         "rows_after", F.lit(len(df.columns)).cast("int").alias("columns_after"))
 
 
 def iqr_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5,
