@@ -340,3 +340,25 @@ def test_read_signal_files_decodes_mat(spark, scratch):
     assert grid == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0]
     broken = [r for r in rows if r.recording_id == "broken_s3_0"]
     assert len(broken) == 1 and broken[0].error and broken[0].value is None
+
+
+def canon(df):
+    """Rows of a DataFrame in a fixed order; NULL sorts first."""
+    return sorted((tuple(r) for r in df.collect()),
+                  key=lambda t: tuple((x is not None, x if x is not None else 0) for x in t))
+
+
+@pytest.mark.parametrize("parts", [1, 3, 13])
+def test_results_do_not_depend_on_partitioning(spark, parts):
+    rng = np.random.default_rng(5)
+    rows = [(int(i), f"k{int(g)}", float(v) if i % 17 else None)
+            for i, g, v in zip(range(1500), rng.integers(0, 4, 1500), np.round(rng.normal(size=1500), 1))]
+    rows += rows[:40]  # repeated lines
+    base = spark.createDataFrame(rows, "id long, g string, v double")
+    ref = base.coalesce(1)
+    for df in (base.repartition(parts),):
+        assert canon(stats.quantiles(df, "v", {"a": 0.1, "b": 0.9}, ["g"])) == canon(
+            stats.quantiles(ref, "v", {"a": 0.1, "b": 0.9}, ["g"]))
+        assert canon(stats.histogram(df, "v", ["g"], 7)) == canon(stats.histogram(ref, "v", ["g"], 7))
+        assert canon(clean.drop_duplicate_rows(df, "id")) == canon(clean.drop_duplicate_rows(ref, "id"))
+        assert canon(sampling.sample_n(df, "id", 50, 42)) == canon(sampling.sample_n(ref, "id", 50, 42))
