@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sparkprep.functions import is_finite
 from sparkprep.operators import signals as S
 from sparkprep.operators.stats import boxplot_stats, pivot_mean
-from sparkprep.session import run_folder
+from sparkprep.session import durable, run_folder
 from sparkprep.sources import files
 from sparkprep.sources.tables import read_samples, read_signal_files
 
@@ -129,7 +129,9 @@ def amplitude_density(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def snr_table(spark: SparkSession, tables: str) -> DataFrame:
-    return S.signal_snr(S.segment_variance(segments(spark, tables)), "Normal")
+    # The variances feed both the noise level and the ratios; they are
+    # one row per recording and are written once.
+    return S.signal_snr(durable(S.segment_variance(segments(spark, tables))), "Normal")
 
 
 def signal_snr(spark: SparkSession, tables: str) -> DataFrame:
@@ -150,7 +152,9 @@ def rms_by_class_and_load(spark: SparkSession, tables: str) -> DataFrame:
 
 def feature_boxplot_by_class(spark: SparkSession, tables: str) -> DataFrame:
     """Box-plot numbers of segment RMS, kurtosis and SNR per fault class."""
-    seg = segments(spark, tables)
+    # Segments (at most 4,096 samples per recording) feed the features, the
+    # noise level and the ratios; they are written once.
+    seg = durable(segments(spark, tables))
     feats = S.segment_features(seg)
     snr = S.signal_snr(S.segment_variance(seg), "Normal")
     long = feats.select("label", F.inline(F.array(
