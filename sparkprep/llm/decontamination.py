@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.llm.words import hash_words, run_hashes, saved
+from sparkprep.llm.words import hash_words, plain_words, run_hashes, saved
 from sparkprep.sources.tables import read_table
 
 SEED_WORDS = 5
@@ -22,12 +22,9 @@ LEAST_COVERAGE = 0.75
 #: Characters of benchmark text that tasks hold at once; a larger benchmark is searched in blocks of this size.
 BLOCK_CHARS = 4_000_000
 
-_MARKS = {ord(c): None for c in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»“”‘’…–—"}
-
-
-def plain_words(text: str | None) -> np.ndarray:
+def word_hashes(text: str | None) -> np.ndarray:
     """Hashes of a text's words in lower case and without punctuation."""
-    words = (text or "").lower().translate(_MARKS).encode().split()
+    words = plain_words(text)
     return hash_words(words, len(words))
 
 
@@ -60,7 +57,7 @@ class _Items:
     def __init__(self, items: list[tuple[int, str]], seed: int):
         self.sizes, seeds, item, place = [], [], [], []
         for n, (_, text) in enumerate(items):
-            words = plain_words(text)
+            words = word_hashes(text)
             found = run_hashes(words, seed)
             self.sizes.append(len(words))
             seeds.append(found)
@@ -94,7 +91,7 @@ def _search(items: list[tuple[int, str]], seed: int, least: float):
         for batch in batches:
             doc, item, covered, size = [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                for n, words in index.matches(plain_words(text), seed):
+                for n, words in index.matches(word_hashes(text), seed):
                     if words >= least * index.sizes[n]:
                         doc.append(row), item.append(items[n][0]), covered.append(words), size.append(index.sizes[n])
             yield pa.record_batch({"doc_id": batch.column(0).take(pa.array(doc, pa.int64())),

@@ -6,6 +6,7 @@ and space), so texts are handled as UTF-8 bytes throughout.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -16,6 +17,7 @@ from sparkprep.session import run_folder
 
 SPARK_WORD = r"[^\x20\x09-\x0D]+"
 
+_PUNCTUATION = string.punctuation.encode()
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 _S31, _S29, _S32 = np.uint64(31), np.uint64(29), np.uint64(32)
 
@@ -30,6 +32,11 @@ def hash_words(words: Iterable[bytes], n: int) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, n)
 
 
+def plain_words(text: str | None) -> list[bytes]:
+    """The words of a text in lower case, without ASCII punctuation."""
+    return (text or "").lower().encode().translate(None, _PUNCTUATION).split()
+
+
 def mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """One hash for each ordered pair of hashes."""
     x = (a ^ (a >> _S31)) * _A + b
