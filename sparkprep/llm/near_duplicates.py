@@ -7,6 +7,8 @@ of two sketches estimates their similarity, and whole shingle sets confirm it.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -22,9 +24,10 @@ SIMILAR_PERCENT = 75
 SKETCH_SIZE = 48
 #: Two documents at the threshold share fewer values of their joint sketch with probability 2e-10.
 LEAST_SHARED = 16
-#: Candidate pairs between components, for each entry of the lists, that are compared without another star round.
-PAIRS_PER_ENTRY = 10
-STAR_ROUNDS = 4
+#: Sizes within this factor share a class when candidates are looked up by size.
+SIZE_STEP = 1.05
+#: A shingle that so many sets hold at most is looked up directly.
+FEW_SHARERS = 8
 
 
 def shingle_set(text: bytes | None, width: int = SHINGLE_WORDS) -> np.ndarray:
@@ -57,6 +60,15 @@ def _whole_sets(batches):
                                "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
 
 
+def _members(batches):
+    """A row for each shingle of each set."""
+    for batch in batches:
+        sets = [np.frombuffer(s, np.int64) for s in batch.column(1).to_pylist()]
+        owner = np.repeat(batch.column(0).to_numpy(), [len(s) for s in sets])
+        yield pa.record_batch({"set_id": pa.array(owner, pa.int64()),
+                               "shingle": pa.array(np.concatenate([*sets, np.empty(0, np.int64)]), pa.int64())})
+
+
 def _confirmed(batches):
     for batch in batches:
         a, b = (batch.column(i).to_pylist() for i in (2, 3))
@@ -76,50 +88,94 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def inverted_lists(classes: DataFrame) -> DataFrame:
-    """The sketch values that can lead to a partner: value, set_id, n_shingles.
+    """The sketch values that can lead to a partner: value, set_id, n_shingles, doc_id, centrality.
 
     A partner shares at least a third of the sketch, so one shared value is
     among the others when a sketch is ordered from rare to common. Values
     that occur once need no list, and values of text found in many documents
-    are passed over unless most of the sketch is made of them.
+    are passed over unless most of the sketch is made of them. Centrality is
+    the mean number of sets that share a value of the sketch.
     """
-    entries = classes.select(F.explode("sketch").alias("value"), "set_id", "n_shingles")
+    entries = classes.select(F.explode("sketch").alias("value"), "set_id")
     common = entries.groupBy("value").count().where("count > 1")
-    shared = entries.join(common, "value").groupBy("set_id", "n_shingles").agg(
-        F.sort_array(F.collect_list(F.struct("count", "value"))).alias("values"))
+    shared = entries.join(common, "value").groupBy("set_id").agg(
+        F.sort_array(F.collect_list(F.struct("count", "value"))).alias("values"), F.sum("count").alias("sharers"))
     size = F.least("n_shingles", F.lit(SKETCH_SIZE))
     needed = F.greatest(F.lit(1), F.floor(size * LEAST_SHARED / SKETCH_SIZE))
     first = F.size("values") - needed + 1
-    return (shared.where(first > 0)
-            .select(F.explode(F.slice("values", F.lit(1), first.cast("int"))).alias("e"), "set_id", "n_shingles")
-            .select("e.value", "set_id", "n_shingles"))
+    return (shared.join(classes.select("set_id", "n_shingles", "doc_id"), "set_id").where(first > 0)
+            .select(F.explode(F.slice("values", F.lit(1), first.cast("int"))).alias("e"), "set_id", "n_shingles", "doc_id",
+                    (F.col("sharers") / size).alias("centrality"))
+            .select("e.value", "set_id", "n_shingles", "doc_id", "centrality"))
 
 
-def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets whose similarity reaches the threshold."""
-    sketch = classes.select("set_id", "sketch", "doc_id")
-    side = lambda x: sketch.select(F.col("set_id").alias(x), F.col("sketch").alias(f"sketch_{x}"),
-                                   F.col("doc_id").alias(f"doc_{x}"))
+def similar_pairs(pairs: DataFrame, classes: DataFrame, whole: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets whose similarity reaches the threshold.
+
+    Sketches rule out most pairs, whole sets decide on the rest.
+    """
+    side = lambda x: classes.select(F.col("set_id").alias(x), F.col("sketch").alias(f"sketch_{x}"))
     both = F.array_intersect("sketch_a", "sketch_b")
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH_SIZE)
-    likely = saved(pairs.join(side("a"), "a").join(side("b"), "b")
-                   .where(F.size(F.array_intersect(union, both)) * SKETCH_SIZE >= F.size(union) * LEAST_SHARED)
-                   .select("a", "b", "doc_a", "doc_b"), "likely-pairs")
-    wanted = likely.select(F.col("doc_a").alias("doc")).union(likely.select("doc_b")).distinct()
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("doc")), "left_semi")
-    whole = saved(texts.select("text").mapInArrow(_whole_sets, "set_id long, shingles binary"), "shingle-sets")
-    whole = whole.dropDuplicates(["set_id"])
-    found = (likely.select("a", "b")
-             .join(whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
-             .join(whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
-             .select("a", "b", "shingles_a", "shingles_b"))
+    likely = (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+              .join(side("a"), "a").join(side("b"), "b")
+              .where(F.size(F.array_intersect(union, both)) * SKETCH_SIZE >= F.size(union) * LEAST_SHARED)
+              .select("a", "b"))
+    shingles = lambda x: whole.select(F.col("set_id").alias(x), F.col("shingles").alias(f"shingles_{x}"))
+    found = likely.join(shingles("a"), "a").join(shingles("b"), "b").select("a", "b", "shingles_a", "shingles_b")
     return found.mapInArrow(_confirmed, "a long, b long")
 
 
-def _near_in_size(pairs: DataFrame) -> DataFrame:
-    """Pairs whose sizes allow the threshold, once each."""
-    fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILAR_PERCENT
-    return pairs.where(fits).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def star_pairs(lists: DataFrame) -> DataFrame:
+    """Each set of a list with the most central set there, if their sizes allow a link.
+
+    In a list of edited copies that is the text they come from.
+    """
+    heads = lists.groupBy("value").agg(F.max(F.struct("centrality", "set_id", "n_shingles")).alias("head"))
+    sizes = "least(n_shingles, head.n_shingles) * 100 >= greatest(n_shingles, head.n_shingles) * " + str(SIMILAR_PERCENT)
+    return (lists.join(heads, "value").where("set_id <> head.set_id").where(sizes)
+            .select(F.col("set_id").alias("a"), F.col("head.set_id").alias("b")))
+
+
+def remaining_pairs(lists: DataFrame, groups: DataFrame, whole: DataFrame) -> DataFrame:
+    """Pairs within a list that may be linked and lie in different groups so far.
+
+    Sets that share a rare shingle are paired by it. All other pairs share
+    only common shingles, and the number of these leaves each set a range of
+    partner sizes, mostly an empty one; partners are looked up by size within
+    that range only. One end of such a pair lies outside the largest group of
+    its list.
+    """
+    rooted = lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "value", "set_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
+    largest = (rooted.groupBy("value", "root").count().groupBy("value")
+               .agg(F.count("*").alias("groups"), F.max(F.struct("count", "root")).alias("largest"))
+               .where("groups > 1").select("value", F.col("largest.root").alias("main")))
+    open_lists = saved(rooted.join(largest, "value"), "open-lists")
+    roots = open_lists.select("set_id", "n_shingles", "root").distinct()
+    members = whole.join(roots, "set_id", "left_semi").mapInArrow(_members, "set_id long, shingle long")
+    few = members.groupBy("shingle").agg(F.count("*").alias("sharers")).where(F.col("sharers") <= FEW_SHARERS)
+    few = saved(members.join(few, "shingle"), "rare-shingles")
+    own = few.groupBy("set_id").agg(F.count("*").alias("own"))
+    sharers = (few.where("sharers > 1").join(roots, "set_id").groupBy("shingle")
+               .agg(F.collect_list(F.struct("set_id", "n_shingles", "root")).alias("sets")))
+    rare = (sharers.select("sets", F.explode("sets").alias("one")).select("one", F.explode("sets").alias("two"))
+            .where("one.set_id < two.set_id and one.root <> two.root")
+            .where(F.least("one.n_shingles", "two.n_shingles") * 100 >= F.greatest("one.n_shingles", "two.n_shingles") * SIMILAR_PERCENT)
+            .select(F.col("one.set_id").alias("a"), F.col("two.set_id").alias("b")))
+    # at most `common` shingles are shared, which bounds the size of either end
+    ends = saved(open_lists.join(own, "set_id", "left").withColumn("common", F.expr("n_shingles - coalesce(own, 0)"))
+                 .withColumn("least_size", F.ceil(F.col("n_shingles") * SIMILAR_PERCENT / 100))
+                 .withColumn("most_size", F.floor(F.col("common") * (100 + SIMILAR_PERCENT) / SIMILAR_PERCENT - F.col("n_shingles")))
+                 .where("most_size >= least_size"), "open-ends")
+    size_class = lambda n: F.floor(F.log(F.col(n).cast("double")) / math.log(SIZE_STEP)).cast("int")
+    one = (ends.where("root <> main").select("value", F.col("set_id").alias("a"), F.col("root").alias("root_a"),
+                                             F.col("n_shingles").alias("n_a"), F.col("common").alias("common_a"),
+                                             F.explode(F.sequence(size_class("least_size"), size_class("most_size"))).alias("size_class")))
+    two = ends.select("value", F.col("set_id").alias("b"), F.col("root").alias("root_b"), F.col("n_shingles").alias("n_b"),
+                      F.col("common").alias("common_b"), size_class("n_shingles").alias("size_class"))
+    fits = F.least("common_a", "common_b") * (100 + SIMILAR_PERCENT) >= (F.col("n_a") + F.col("n_b")) * SIMILAR_PERCENT
+    return one.join(two, ["value", "size_class"]).where("root_a <> root_b").where(fits).select("a", "b").union(rare)
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -136,50 +192,27 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     and are kept. Repeated rows are reported once each; rows that share a
     doc_id share its group's verdict. Other columns are not read.
 
-    Equal sets are compared once. Within a list of documents that share a
-    value, each is compared with one of them, so that a large group of copies
-    costs as many comparisons as it has members. Lists that still hold
-    several groups are compared again, in the end pair by pair between groups.
+    Equal sets are compared once. Within a list of sets that share a value,
+    each is compared with the most central one, so that a large group of
+    copies costs as many comparisons as it has members. Pairs that this leaves
+    in different groups are then compared where their sizes allow a link.
     """
     signed = saved(sketches(docs), "sketches")
     classes = saved(signed.where("n_shingles > 0").groupBy("set_id")
                     .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
                          F.first("sketch").alias("sketch")), "shingle-classes")
     lists = saved(inverted_lists(classes), "inverted-lists")
-    entries = lists.count()
-    links = group_of = None
-    for turn in range(STAR_ROUNDS + 1):
-        if group_of is None:
-            open_lists = lists.withColumn("root", F.col("set_id"))
-        else:
-            rooted = lists.join(group_of.withColumnRenamed("node", "set_id"), "set_id", "left")
-            rooted = rooted.withColumn("root", F.coalesce("root", "set_id"))
-            sizes = rooted.groupBy("value", "root").count().groupBy("value").agg(
-                F.count("*").alias("groups"),
-                ((F.sum("count") * F.sum("count") - F.sum(F.col("count") * F.col("count"))) / 2).alias("pairs"))
-            sizes = sizes.where("groups > 1")
-            open_lists = saved(rooted.join(sizes.select("value", "pairs"), "value"), "open-lists")
-            left = open_lists.groupBy("value").agg(F.first("pairs").alias("pairs")).agg(F.sum("pairs")).first()[0]
-            if not left:
-                break
-            if left <= PAIRS_PER_ENTRY * entries or turn == STAR_ROUNDS:
-                one, two = ((open_lists.select("value", F.col("set_id").alias(x), F.col("n_shingles").alias(f"n_{x}"),
-                                               F.col("root").alias(f"root_{x}"))) for x in "ab")
-                pairs = one.join(two, "value").where("a < b and root_a <> root_b")
-                found = similar_pairs(_near_in_size(pairs), classes, docs)
-                links = saved(links.union(found), "links")
-                group_of = connected_components(links)
-                break
-        order = F.xxhash64("set_id", F.lit(turn))
-        heads = open_lists.groupBy("value").agg(F.min(F.struct(order, "set_id", "n_shingles", "root")).alias("h"))
-        heads = heads.select("value", F.col("h.set_id").alias("b"), F.col("h.n_shingles").alias("n_b"),
-                             F.col("h.root").alias("root_b"))
-        pairs = open_lists.withColumnsRenamed({"set_id": "a", "n_shingles": "n_a"}).join(heads, "value")
-        found = similar_pairs(_near_in_size(pairs.where("root <> root_b")), classes, docs)
-        links = saved(found if links is None else links.union(found), "links")
-        group_of = connected_components(links)
-
-    lowest = (classes.join(group_of.withColumnRenamed("node", "set_id"), "set_id", "left")
+    wanted = lists.select(F.col("doc_id").alias("doc")).distinct()
+    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("doc")), "left_semi")
+    whole = saved(texts.select("text").mapInArrow(_whole_sets, "set_id long, shingles binary")
+                  .where("set_id is not null").dropDuplicates(["set_id"]), "shingle-sets")
+    links = saved(similar_pairs(star_pairs(lists), classes, whole), "links")
+    groups = connected_components(links)
+    rest = saved(similar_pairs(remaining_pairs(lists, groups, whole), classes, whole), "links")
+    if rest.limit(1).count():
+        groups = connected_components(links.union(rest))
+
+    lowest = (classes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
               .select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root")))
     smallest = lowest.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     grouped = lowest.join(smallest, "root").select("set_id", "component_id")
