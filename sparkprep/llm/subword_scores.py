@@ -185,7 +185,7 @@ def fitted(pieces: Pieces, counts: DataFrame, texts: int, frequent: int = 0,
     return pieces
 
 
-def _scorer(pieces: Pieces, hashes: np.ndarray, counts: np.ndarray):
+def _scorer(pieces: Pieces, hashes: np.ndarray, counts: np.ndarray, whole: np.ndarray):
     def score(batches):
         for batch in batches:
             for part in _slices(batch):
@@ -195,9 +195,8 @@ def _scorer(pieces: Pieces, hashes: np.ndarray, counts: np.ndarray):
                 known = hashes[place] == own if len(hashes) else np.zeros(len(own), bool)
                 adds = np.where(known, np.log10(counts[place] + 1.0), 0.0) if len(hashes) else np.zeros(len(own))
                 doc = np.repeat(np.arange(len(sizes)), sizes)
-                logs = word_logs([w.decode() for w in words], pieces)
-                if known.any():
-                    logs[known] = np.logaddexp(logs[known], np.log(counts[place[known]] / pieces.total))
+                logs = whole[place] if len(hashes) else np.zeros(len(own))
+                logs[~known] = word_logs([w.decode() for w, k in zip(words, known.tolist()) if not k], pieces)
                 sums = [np.bincount(doc, x[at], len(sizes)) for x in (logs, adds, known)]
                 rare = ~known[at]
                 ends = np.concatenate(([0], np.cumsum(np.bincount(doc[rare], minlength=len(sizes)))))
@@ -226,18 +225,20 @@ def text_scores(docs: DataFrame, learn: Column, vocabulary: str) -> DataFrame:
     base = docs.select(F.struct("doc_id", F.coalesce(learn, F.lit(False)).alias("learn")).alias("document"), "text")
     training = base.where("document.learn")
     counts = saved(word_counts(training), "word-counts")
-    words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    seen, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     texts = training.count()
-    tokens, distinct = words + texts, distinct + (texts > 0)
+    tokens, distinct = seen + texts, distinct + (texts > 0)
     frequent = saved(counts.where("n > 1").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS), "frequent-words")
     top = frequent.toArrow()
     pieces = Pieces.load(vocabulary)
-    if words:
+    if seen:
         others = counts.join(F.broadcast(frequent.select("word")), "word", "left_anti")
         pieces = fitted(pieces, others, texts, sum(top.column("n").to_pylist()))
+    words, times = top.column("word").to_pylist(), top.column("n").to_numpy()
+    whole = np.logaddexp(word_logs(words, pieces), np.log(times / pieces.total)) if words else np.empty(0)
     hashes = hash_words(top.column("word").cast(pa.binary()).to_pylist(), len(top)).view(np.int64)
     order = np.argsort(hashes)
-    scorer = _scorer(pieces, hashes[order], top.column("n").to_numpy()[order])
+    scorer = _scorer(pieces, hashes[order], times[order], whole[order])
 
     rows = saved(base.select("document", F.monotonically_increasing_id().alias("row"), "text").select("row", "document", "text")
                  .select(F.struct("row", "document").alias("row"), "text")
