@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # An ASCII decimal number: optional sign, digits with an optional fraction or
 # a fraction alone, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col_of(name: str) -> Column:

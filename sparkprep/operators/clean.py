@@ -213,7 +213,3 @@ def filter_cohort(df: DataFrame, equals: Mapping[str, object] | None = None,
         if hi is not None:
             cond = cond & (col_of(c) < F.lit(hi))
     return df.where(cond)
-
-
-def numeric_type_names(df: DataFrame) -> dict[str, T.DataType]:
-    return {f.name: f.dataType for f in df.schema.fields}

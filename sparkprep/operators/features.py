@@ -127,7 +127,8 @@ def one_hot(df: DataFrame, cols: Sequence[str], max_unique: int = 15,
     """Replaces each column with at most ``max_unique`` distinct non-null
     values by boolean columns ``<col>_<value>`` (NULL is all false). Columns
     in ``levels`` use the given levels, so unused ones still get a column.
-    Levels are collected only for columns already known to be small."""
+    Levels are collected only for columns already known to be small. A name
+    that another column has, but for its case, gets a number."""
     levels = dict(levels or {})
     todo = [c for c in cols if c not in levels]
     if todo:
@@ -140,11 +141,17 @@ def one_hot(df: DataFrame, cols: Sequence[str], max_unique: int = 15,
             for i, c in enumerate(small):
                 levels[c] = list(got[f"_l{i}"])
     out = []
+    taken = {c.lower() for c in df.columns if c not in levels}
     for c in df.columns:
         if c in levels:
             for lv in levels[c]:
-                out.append(F.coalesce(col_of(c).cast("string") == F.lit(lv), F.lit(False))
-                           .alias(f"{c}_{lv}"))
+                name = base = f"{c}_{lv}"
+                n = 1
+                while name.lower() in taken:
+                    n += 1
+                    name = f"{base}_{n}"
+                taken.add(name.lower())
+                out.append(F.coalesce(col_of(c).cast("string") == F.lit(lv), F.lit(False)).alias(name))
         else:
             out.append(col_of(c))
     return df.select(*out)

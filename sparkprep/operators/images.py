@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from sparkprep.functions.bmp import pixel_stats
 
-INT_FIELD = r"^[+-]?[0-9]+$"
+INT_FIELD = r"^[+-]?[0-9]+\z"
 
 METRICS_TYPE = T.StructType([
     T.StructField("width", T.IntegerType()),

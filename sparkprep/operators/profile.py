@@ -77,10 +77,6 @@ def detect_entity_column(df: DataFrame, candidates: Sequence[str] = ENTITY_CANDI
     return ranked.orderBy(F.col("_d").desc(), F.col("_pos").asc()).limit(1).select("entity_column")
 
 
-def entity_column_name(df: DataFrame, candidates: Sequence[str] = ENTITY_CANDIDATES) -> str | None:
-    return detect_entity_column(df, candidates).collect()[0]["entity_column"]
-
-
 def describe_features(df: DataFrame, order_by: str, n_examples: int = 3) -> DataFrame:
     """Per column except ``order_by``: type name, distinct non-null count, and
     the first ``n_examples`` non-null values in ``order_by`` order joined by
@@ -178,7 +174,9 @@ def approx_distinct_counts(df: DataFrame, lg_buckets: int = 14) -> DataFrame:
     by their text, strings exactly."""
     def sketch_input(f: T.StructField):
         c = col_of(f.name)
-        if isinstance(f.dataType, (T.LongType, T.IntegerType, T.StringType, T.BinaryType)):
+        if isinstance(f.dataType, T.StringType):
+            return F.concat(F.lit("="), c)  # the sketch passes over empty strings
+        if isinstance(f.dataType, (T.LongType, T.IntegerType, T.BinaryType)):
             return c
         return c.cast("string")
 

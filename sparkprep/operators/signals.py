@@ -46,7 +46,7 @@ def parse_recording_names(files: DataFrame, name_col: str = "file_name",
     name = F.col(name_col)
     rid = F.regexp_replace(name, r"\.[^.]*$", "")
     tail = F.when(F.instr(rid, "_") > 0, F.substring_index(rid, "_", -1))
-    load = F.when(tail.rlike(r"^[0-9]+$"), tail.try_cast("int"))
+    load = F.when(tail.rlike(r"^[0-9]+\z"), tail.try_cast("int"))
     variables = F.col("variables")
     chan = F.coalesce(
         F.try_element_at(F.filter(variables, lambda v: v.contains(channel)), F.lit(1)),
@@ -241,7 +241,3 @@ def signal_snr(variances: DataFrame, baseline: str = "Normal") -> DataFrame:
         return variances.withColumn("snr_db", F.lit(None).cast("double"))
     ratio = F.col("variance") / (F.lit(noise) + F.lit(1e-9))
     return variances.withColumn("snr_db", F.when(ratio > 0, F.lit(10.0) * F.log10(ratio)))
-
-
-def join_catalog(segment_like: DataFrame, catalog: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _null_safe_join(segment_like, catalog, list(keys))

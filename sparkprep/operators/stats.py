@@ -154,14 +154,6 @@ def unpivot_values(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (),
     return df.select(*[col_of(k) for k in keep], F.inline(F.array(*entries)))
 
 
-def scalar_row(df: DataFrame) -> dict:
-    """Collects a one-row aggregate (bounded size) as a dict."""
-    rows = df.collect()
-    if len(rows) != 1:
-        raise ValueError(f"expected one row, got {len(rows)}")
-    return rows[0].asDict()
-
-
 def bin_index(v: Column, lo: Column, hi: Column, bins: int) -> Column:
     """Bin of v among ``bins`` equal-width bins on [lo, hi].
 

@@ -229,6 +229,8 @@ def near_duplicate_pairs(weights: DataFrame, id_col: str, threshold: float = 0.9
     candidate; candidates are then scored exactly on the full vectors.
     """
     t = threshold - 0.5 * 10 ** (-digits)
+    # Written once: sums of doubles may differ in the last digit when computed again.
+    weights = durable(weights)
     vec = weights.groupBy(id_col).agg(F.array_sort(F.collect_list(F.struct("term", "weight"))).alias("_vec"))
     # One id per distinct vector; documents map to it through a join, so a
     # large group of copies is never gathered into one row. The ids are

@@ -175,7 +175,7 @@ def mail_search(spark: SparkSession, tables: str) -> DataFrame:
     hits = X.cosine_search(q_weights, weights, "query_id", DOC, 5)
     result = hits.join(m.docs, DOC).select("query_id", "rank", DOC, "label", "score")
     result.write.partitionBy("query_id").parquet(f"{out}/results")
-    return spark.read.parquet(f"{out}/results").select("query_id", "rank", DOC, "label", "score")
+    return spark.read.schema(result.schema).parquet(f"{out}/results").select("query_id", "rank", DOC, "label", "score")
 
 
 def mail_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

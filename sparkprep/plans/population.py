@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sparkprep.operators import clean, features, profile, sampling, stats
 from sparkprep.session import durable, run_folder
 from sparkprep.sources import files
-from sparkprep.sources.tables import POPULATION_SCHEMA, read_population
+from sparkprep.sources.tables import POPULATION_SCHEMA, read_population, read_table
 
 LINE = "row_id"
 AGE_GROUPS = ["pop_0_14", "pop_15_64", "pop_65_plus"]
@@ -133,8 +133,8 @@ def basic_info(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def detect_entity_column(spark: SparkSession, tables: str) -> DataFrame:
-    """The column naming each line's entity."""
-    return profile.detect_entity_column(raw(spark, tables))
+    """The column naming each line's entity, among those that the table itself has."""
+    return profile.detect_entity_column(read_table(spark, tables, "population_by_age"))
 
 
 def describe_features(spark: SparkSession, tables: str) -> DataFrame:
@@ -230,9 +230,10 @@ def sorted_series(spark: SparkSession, tables: str) -> DataFrame:
 def compare_histograms(spark: SparkSession, tables: str) -> DataFrame:
     """25-bin histograms of the young population before and after noise."""
     df = features.add_noise(coerced(spark, tables), NOISE_COLUMNS, key=LINE)
-    long = df.select(F.inline(F.array(
-        F.struct(F.lit("before").alias("series"), F.col("pop_0_14").alias("value")),
-        F.struct(F.lit("after").alias("series"), F.col("pop_0_14_noisy").alias("value")))))
+    series = [F.struct(F.lit("before").alias("series"), F.col("pop_0_14").alias("value"))]
+    if "pop_0_14_noisy" in df.columns:  # a constant measure gets no noise
+        series.append(F.struct(F.lit("after").alias("series"), F.col("pop_0_14_noisy").alias("value")))
+    long = df.select(F.inline(F.array(*series)))
     return stats.histogram(long, "value", ["series"], 25)
 
 
@@ -322,10 +323,9 @@ def prepare_population_table(spark: SparkSession, tables: str) -> DataFrame:
     return back
 
 
-def report_row(spark: SparkSession, df_raw: DataFrame) -> DataFrame:
+def report_row(spark: SparkSession, df_raw: DataFrame, entity: str | None) -> DataFrame:
     prepared = prepare(df_raw)
     table = prepared.table
-    entity = profile.entity_column_name(df_raw)
     raw_nulls = df_raw.agg(sum(F.count_if(F.col(c).isNull()) for c in df_raw.columns)
                            .alias("n")).collect()[0]["n"]
     clipped = prepared.clipped
@@ -345,7 +345,8 @@ def report_row(spark: SparkSession, df_raw: DataFrame) -> DataFrame:
 def population_report(spark: SparkSession, tables: str) -> DataFrame:
     """One-row comparison of the raw and prepared tables, written as JSON."""
     out = run_folder(spark, "population-report")
-    report = report_row(spark, raw(spark, tables))
+    entity = detect_entity_column(spark, tables).first()["entity_column"]
+    report = report_row(spark, raw(spark, tables), entity)
     files.write_report(report, f"{out}/report.json")
     return spark.read.schema(report.schema).json(f"{out}/report.json")
 

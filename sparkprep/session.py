@@ -43,6 +43,8 @@ def checkpoint_base(spark: SparkSession) -> str:
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         base = tempfile.mkdtemp(prefix="sparkprep-")
         sc.setCheckpointDir(base)
         base = sc.getCheckpointDir() or base
