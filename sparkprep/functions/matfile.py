@@ -2,8 +2,8 @@
 
 Only what signal recordings need is read: real numeric matrices, plain or
 inside zlib-compressed elements, in either byte order. Cell arrays,
-structures, sparse, complex and character data are skipped; any other
-layout is reported as an error naming the file.
+structures, sparse, complex and character data have a name but no values; a
+file that is damaged anywhere is an error.
 """
 
 from __future__ import annotations
@@ -43,21 +43,23 @@ def _elements(buf: bytes, endian: str):
         pos += 8 + size
         if typ != COMPRESSED:
             pos += (-size) % 8
+    if pos != len(buf):
+        raise MatFormatError("bytes after the last whole data element")
 
 
-def _matrix(payload: bytes, endian: str) -> tuple[str, np.ndarray] | None:
+def _matrix(payload: bytes, endian: str) -> tuple[str, np.ndarray | None]:
     parts = list(_elements(payload, endian))
-    if len(parts) < 4:
-        return None
+    if len(parts) < 3:
+        raise MatFormatError("variable without a name")
+    name = parts[2][1].decode("latin-1")
     flags = struct.unpack_from(endian + "I", parts[0][1], 0)[0]
     cls, complex_flag = flags & 0xFF, flags & 0x800
-    if cls not in NUMERIC_CLASSES or complex_flag:
-        return None
+    if cls not in NUMERIC_CLASSES or complex_flag or len(parts) < 4:
+        return name, None
     dims = np.frombuffer(parts[1][1], dtype=endian + "i4")
-    name = parts[2][1].decode("latin-1")
     typ, data = parts[3]
     if typ not in NUMERIC_TYPES:
-        return None
+        return name, None
     values = np.frombuffer(data, dtype=endian + NUMERIC_TYPES[typ]).astype("float64")
     if values.size != int(np.prod(dims)):
         raise MatFormatError(f"variable {name} holds {values.size} values for shape {tuple(dims)}")
@@ -65,8 +67,8 @@ def _matrix(payload: bytes, endian: str) -> tuple[str, np.ndarray] | None:
     return name, values.reshape(tuple(dims), order="F").ravel(order="C")
 
 
-def read_variables(data: bytes) -> list[tuple[str, np.ndarray]]:
-    """(name, flattened values) of every real numeric variable, in file order."""
+def read_variables(data: bytes) -> list[tuple[str, np.ndarray | None]]:
+    """(name, flattened values) of every variable in file order; no values unless it is real and numeric."""
     if len(data) < 128:
         raise MatFormatError("shorter than a MAT header")
     indicator = data[126:128]
@@ -79,16 +81,13 @@ def read_variables(data: bytes) -> list[tuple[str, np.ndarray]]:
     out = []
     for typ, payload in _elements(data[128:], endian):
         if typ == COMPRESSED:
-            inner = zlib.decompress(payload)
-            for t2, p2 in _elements(inner, endian):
-                if t2 == MATRIX:
-                    got = _matrix(p2, endian)
-                    if got:
-                        out.append(got)
+            try:
+                inner = zlib.decompress(payload)
+            except zlib.error as exc:
+                raise MatFormatError(f"damaged compressed variable: {exc}") from exc
+            out += [_matrix(p, endian) for t, p in _elements(inner, endian) if t == MATRIX]
         elif typ == MATRIX:
-            got = _matrix(payload, endian)
-            if got:
-                out.append(got)
+            out.append(_matrix(payload, endian))
     return out
 
 

@@ -17,7 +17,7 @@ from sparkprep.operators import signals as S
 from sparkprep.operators.stats import boxplot_stats, pivot_mean
 from sparkprep.session import durable, run_folder
 from sparkprep.sources import files
-from sparkprep.sources.tables import read_samples, read_signal_files
+from sparkprep.sources.tables import read_samples, read_signal_files, read_table
 
 RECORDING_COLUMNS = ["recording_id", "file_id", "label", "load", "sample_idx", "value"]
 
@@ -40,6 +40,26 @@ def segments(spark: SparkSession, tables: str, n: int = S.SEGMENT) -> DataFrame:
     return S.leading_segment(channel_rows(spark, tables), n)
 
 
+def signal_decode(spark: SparkSession, tables: str) -> DataFrame:
+    """Samples of the uploaded recording files, decoded from their bytes.
+
+    Writes the samples and, beside them, each rejected ``.mat`` file with the
+    reason: its name matches no class, the file is damaged, or the signal is
+    not a real numeric array. Files of other kinds are passed over. Each file
+    is decoded once; only classified ones are decoded at all.
+    """
+    out = run_folder(spark, "signal-decode")
+    uploads = read_table(spark, tables, "recording_uploads").where(F.col("path").endswith(".mat"))
+    label = S.class_of(F.substring_index("path", "/", -1))
+    # small partitions: a row holds a whole file, which decodes to many more bytes
+    files.decoded_signals(uploads.where(label.isNotNull()).repartition("path")).write.parquet(f"{out}/decoded")
+    decoded = spark.read.parquet(f"{out}/decoded")
+    failed = decoded.where("error is not null").select("path", F.col("error").alias("reason"))
+    unnamed = uploads.where(label.isNull()).select("path", F.lit("name matches no class").alias("reason"))
+    failed.union(unnamed).write.parquet(f"{out}/rejected_files")
+    return decoded.where("error is null").select("path", "recording_id", "label", "load", "sample_idx", "value")
+
+
 def vibration_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Builds the recordings table, partitioned by class, in a run folder.
 

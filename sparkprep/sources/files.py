@@ -112,29 +112,42 @@ SIGNAL_ROWS_SCHEMA = T.StructType([
 
 
 def _decode_signal_batches(batches, channel: str):
+    """Sample rows of one file at a time, or a row with the reason why it gives none."""
+    import struct
+
     import pandas as pd
 
     from sparkprep.functions.matfile import choose_channel, read_variables
 
     for pdf in batches:
-        frames = []
         for path, content in zip(pdf["path"], pdf["content"]):
+            chosen, values, error = None, None, "the signal is not a real numeric array"
             try:
                 variables = read_variables(bytes(content))
-            except (ValueError, EOFError, OSError) as exc:
-                frames.append(pd.DataFrame({"path": [path], "variable": [None], "sample_idx": [None],
-                                            "value": [None], "error": [str(exc) or type(exc).__name__]}))
-                continue
-            chosen = choose_channel([n for n, _ in variables], channel)
-            values = dict(variables).get(chosen) if chosen else None
+                chosen = choose_channel([n for n, _ in variables], channel)
+                values = next((v for n, v in variables if n == chosen), None)
+            except (ValueError, struct.error, IndexError) as exc:
+                error = str(exc) or type(exc).__name__
             if values is None:
-                frames.append(pd.DataFrame({"path": [path], "variable": [None], "sample_idx": [None],
-                                            "value": [None], "error": ["no numeric variable"]}))
-                continue
-            frames.append(pd.DataFrame({"path": path, "variable": chosen,
-                                        "sample_idx": range(len(values)), "value": values, "error": None}))
-        if frames:
-            yield pd.concat(frames, ignore_index=True)
+                yield pd.DataFrame({"path": [path], "variable": [None], "sample_idx": [None], "value": [None], "error": [error]})
+            else:
+                yield pd.DataFrame({"path": path, "variable": chosen, "sample_idx": range(len(values)), "value": values,
+                                    "error": None})
+
+
+def decoded_signals(files: DataFrame, channel: str = "DE_time") -> DataFrame:
+    """Sample rows of recording files given as (path, content).
+
+    The signal is the first variable whose name contains ``channel``, else the
+    first not starting with '_'. Returns path, recording_id, label, load (these
+    from the file name), variable, sample_idx, value and error; a file that
+    gives no signal is one row with ``error`` set.
+    """
+    from sparkprep.operators.signals import parse_recording_names
+
+    rows = files.select("path", "content").mapInPandas(lambda it: _decode_signal_batches(it, channel), SIGNAL_ROWS_SCHEMA)
+    named = rows.withColumn("file_name", F.substring_index(F.col("path"), "/", -1)).withColumn("variables", F.array())
+    return parse_recording_names(named).select("path", "recording_id", "label", "load", "variable", "sample_idx", "value", "error")
 
 
 def read_signal_files(spark: SparkSession, folder: str, channel: str = "DE_time",
@@ -148,12 +161,6 @@ def read_signal_files(spark: SparkSession, folder: str, channel: str = "DE_time"
     from the file name. Files that cannot be read come back as one row with
     ``error`` set and no samples, so nothing is dropped silently.
     """
-    from sparkprep.operators.signals import parse_recording_names
-
     listing = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-               .option("recursiveFileLookup", True).load(folder).select("path", "content"))
-    rows = listing.mapInPandas(lambda it: _decode_signal_batches(it, channel), SIGNAL_ROWS_SCHEMA)
-    named = rows.withColumn("file_name", F.substring_index(F.col("path"), "/", -1)) \
-                .withColumn("variables", F.array())
-    parsed = parse_recording_names(named).drop("variables", "channel")
-    return parsed.select("path", "recording_id", "label", "load", "variable", "sample_idx", "value", "error")
+               .option("recursiveFileLookup", True).load(folder))
+    return decoded_signals(listing, channel)

@@ -48,3 +48,34 @@ def test_near_duplicates_do_not_depend_on_row_order(spark):
     unit = lambda parts: weights.repartition(parts, F.rand(parts)).join(norms, "doc").selectExpr("doc", "term", "w / n weight")
     found = [text.near_duplicate_pairs(unit(n), "doc", 0.999999).count() for n in (1, 7)]
     assert found[0] == found[1] >= 30
+
+
+def mat_file(compressed, *variables):
+    """A little-endian Level 5 MAT file of 16-bit matrices, made up for the test."""
+    import struct
+    import zlib
+
+    def element(kind, data):
+        return struct.pack("<II", kind, len(data)) + data + bytes(-len(data) % 8)
+
+    out = b"MATLAB 5.0".ljust(124) + struct.pack("<H", 0x100) + b"IM"
+    for name, rows in variables:
+        values = [row[c] for c in range(len(rows[0])) for row in rows]
+        body = element(14, element(6, struct.pack("<II", 6, 0)) + element(5, struct.pack("<ii", len(rows), len(rows[0])))
+                       + element(1, name.encode()) + element(3, struct.pack(f"<{len(values)}h", *values)))
+        packed = zlib.compress(body)
+        out += struct.pack("<II", 15, len(packed)) + packed if compressed else body
+    return out
+
+
+def test_recordings_decode_whole_or_not_at_all(spark, scratch):
+    from sparkprep.plans import vibration
+    good = [mat_file(c, ("X1_FE_time", [[9]]), ("X1_DE_time", [[1, 2], [3, 4]])) for c in (False, True)]
+    files = [("a/IR014_1.mat", good[0]), ("b/IR014_1.mat", good[1]), ("a/junk_1.mat", good[0]), ("a/IR014_1.MAT", good[0]), ("a/B007_x.mat", b"")]
+    files += [(f"cut/OR{n}_{k}_1.mat", g[:n]) for k, g in enumerate(good) for n in range(129, len(g))]
+    spark.createDataFrame([(p, bytearray(b)) for p, b in files], "path string, content binary").write.parquet(scratch + "/recording_uploads.parquet")
+    found = sorted((r.path, r.label, r.load, r.sample_idx, r.value) for r in vibration.signal_decode(spark, scratch).collect())
+    whole = [r for r in found if not r[0].startswith("cut/")]
+    assert whole == [(p, "IR", 1, i, float(i + 1)) for p in ("a/IR014_1.mat", "b/IR014_1.mat") for i in range(4)]
+    # a cut between two variables leaves a shorter but valid file
+    assert len({r[0] for r in found}) <= 4
