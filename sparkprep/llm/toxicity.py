@@ -79,10 +79,12 @@ def telling_words(words: list[np.ndarray], weight: np.ndarray, most: int, toxic_
 
     ``weight`` is each document's probability of being toxic.
     """
-    every, place = np.unique(np.concatenate([*words, np.empty(0, np.int64)]), return_inverse=True)
-    toxic = np.repeat(weight, [len(w) for w in words])
-    inside = np.bincount(place, toxic, len(every)) + 0.01
-    outside = np.bincount(place, 1 - toxic, len(every)) + 0.01
+    every = np.unique(np.concatenate([*words, np.empty(0, np.int64)]))
+    inside, outside = np.full(len(every), 0.01), np.full(len(every), 0.01)
+    for own, toxic in zip(words, weight):
+        at = np.searchsorted(every, own)
+        inside[at] += toxic
+        outside[at] += 1 - toxic
     share = np.clip(weight.mean() if len(weight) else 0.5, 1e-3, 1 - 1e-3)
     both = inside + outside
     gain = inside * np.log(inside / (both * share)) + outside * np.log(outside / (both * (1 - share)))
@@ -119,7 +121,8 @@ def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 25) -> np.n
 
 def logistic_weights(features: np.ndarray, belief: np.ndarray, penalty: float = RIDGE, rounds: int = 25) -> np.ndarray:
     """Ridge logistic regression on probabilities by Newton steps; the last weight is the constant."""
-    x = np.column_stack([features, np.ones(len(features))]).astype(np.float32)
+    x = np.ones((features.shape[0], features.shape[1] + 1), np.float32)
+    x[:, :-1] = features
     w = np.zeros(x.shape[1])
     ridge = np.full(len(w), penalty)
     ridge[-1] = 1e-3
@@ -170,7 +173,9 @@ def trained(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS)
     rows = (docs.select("doc_id", "text").join(F.broadcast(saved(chosen, "label-sample")), "doc_id").select("text", "toxic")
             .mapInArrow(_evidence, "toxic boolean, signs binary, patterns array<boolean>").toArrow())
     toxic = rows.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
+    patterns = np.array(rows.column("patterns").to_pylist(), bool)
     found = [np.frombuffer(w, np.int64) for w in rows.column("signs").to_pylist()]
+    del rows
 
     listed = [hash_words(own := x.encode().split(), len(own)).view(np.int64) for x in INSULTS]
     telling = telling_words(found, toxic.astype(float), LEARNED_VOTERS * WORDS_PER_VOTER, toxic_only=True)
@@ -185,7 +190,6 @@ def trained(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS)
         return Classifier(words[:0], np.empty(0), words, lexicon, np.full(voters, 4.0), -3.0)
 
     votes = np.column_stack([_contains(found, words[lexicon == n]).any(1) for n in range(voters)])
-    patterns = np.array(rows.column("patterns").to_pylist(), bool)
     belief = label_model(np.column_stack([votes, patterns]), toxic)
     known = np.sort(telling_words(found, belief, FEATURES))
     weights = logistic_weights(np.column_stack([_contains(found, known), votes]), belief)
