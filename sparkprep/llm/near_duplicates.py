@@ -12,7 +12,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkprep.llm.components import connected_components
@@ -26,8 +26,6 @@ SKETCH_SIZE = 48
 LEAST_SHARED = 16
 #: Sizes within this factor share a class when candidates are looked up by size.
 SIZE_STEP = 1.05
-#: A shingle that so many sets hold at most is looked up directly.
-FEW_SHARERS = 8
 
 
 def shingle_set(text: bytes | None, width: int = SHINGLE_WORDS) -> np.ndarray:
@@ -127,55 +125,65 @@ def similar_pairs(pairs: DataFrame, classes: DataFrame, whole: DataFrame) -> Dat
 
 
 def star_pairs(lists: DataFrame) -> DataFrame:
-    """Each set of a list with the most central set there, if their sizes allow a link.
+    """Each set of a list with the most central set there, if they lie in different groups and sizes allow a link.
 
     In a list of edited copies that is the text they come from.
     """
-    heads = lists.groupBy("value").agg(F.max(F.struct("centrality", "set_id", "n_shingles")).alias("head"))
+    heads = lists.groupBy("value").agg(F.max(F.struct("centrality", "set_id", "n_shingles", "root")).alias("head"))
     sizes = "least(n_shingles, head.n_shingles) * 100 >= greatest(n_shingles, head.n_shingles) * " + str(SIMILAR_PERCENT)
-    return (lists.join(heads, "value").where("set_id <> head.set_id").where(sizes)
+    return (lists.join(heads, "value").where("root <> head.root").where(sizes)
             .select(F.col("set_id").alias("a"), F.col("head.set_id").alias("b")))
 
 
-def remaining_pairs(lists: DataFrame, groups: DataFrame, whole: DataFrame) -> DataFrame:
-    """Pairs within a list that may be linked and lie in different groups so far.
+def with_roots(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows of sets with the root of each set's group; a set without links is its own root."""
+    return (rows.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+            .withColumn("root", F.coalesce("root", "set_id")))
 
-    Sets that share a rare shingle are paired by it. All other pairs share
-    only common shingles, and the number of these leaves each set a range of
-    partner sizes, mostly an empty one; partners are looked up by size within
-    that range only. One end of such a pair lies outside the largest group of
-    its list.
+
+def open_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists whose sets lie in more than one group so far."""
+    rooted = with_roots(lists, groups)
+    split = rooted.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return rooted.join(split, "value", "left_semi")
+
+
+def shared_shingles(sets: DataFrame, whole: DataFrame) -> DataFrame:
+    """set_id, shingle and sharers: the shingles that at least two of the sets hold, and how many do."""
+    members = whole.join(sets, "set_id", "left_semi").mapInArrow(_members, "set_id long, shingle long")
+    sharers = members.groupBy("shingle").agg(F.count("*").alias("sharers")).where("sharers > 1")
+    return members.join(sharers, "shingle").select("set_id", "shingle", "sharers")
+
+
+def remaining_pairs(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of sets that may be linked and lie in different groups so far.
+
+    The shingles of a set are ordered from rare to common. All that a pair
+    shares comes at or after its first shared shingle, so the place of that
+    shingle in a set bounds the size of a partner found by it. In edited copies
+    of one text the shingles of the edits come first, and few sets have room
+    for partners when the shingles of the text itself begin. One end of each
+    pair lies outside the largest group that holds the shingle.
     """
-    rooted = lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "value", "set_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
-    largest = (rooted.groupBy("value", "root").count().groupBy("value")
+    from_last = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("sharers"), F.desc("shingle")))
+    entries = (shared.withColumn("left", from_last).join(sets, "set_id")
+               .withColumn("least_size", F.ceil(F.col("n_shingles") * SIMILAR_PERCENT / 100))
+               .withColumn("most_size", F.floor(F.col("left") * (100 + SIMILAR_PERCENT) / SIMILAR_PERCENT - F.col("n_shingles")))
+               .where("most_size >= least_size"))
+    entries = saved(entries.select("shingle", "set_id", "n_shingles", "root", "left", "least_size", "most_size"), "rare-first")
+    largest = (entries.groupBy("shingle", "root").count().groupBy("shingle")
                .agg(F.count("*").alias("groups"), F.max(F.struct("count", "root")).alias("largest"))
-               .where("groups > 1").select("value", F.col("largest.root").alias("main")))
-    open_lists = saved(rooted.join(largest, "value"), "open-lists")
-    roots = open_lists.select("set_id", "n_shingles", "root").distinct()
-    members = whole.join(roots, "set_id", "left_semi").mapInArrow(_members, "set_id long, shingle long")
-    few = members.groupBy("shingle").agg(F.count("*").alias("sharers")).where(F.col("sharers") <= FEW_SHARERS)
-    few = saved(members.join(few, "shingle"), "rare-shingles")
-    own = few.groupBy("set_id").agg(F.count("*").alias("own"))
-    sharers = (few.where("sharers > 1").join(roots, "set_id").groupBy("shingle")
-               .agg(F.collect_list(F.struct("set_id", "n_shingles", "root")).alias("sets")))
-    rare = (sharers.select("sets", F.explode("sets").alias("one")).select("one", F.explode("sets").alias("two"))
-            .where("one.set_id < two.set_id and one.root <> two.root")
-            .where(F.least("one.n_shingles", "two.n_shingles") * 100 >= F.greatest("one.n_shingles", "two.n_shingles") * SIMILAR_PERCENT)
-            .select(F.col("one.set_id").alias("a"), F.col("two.set_id").alias("b")))
-    # at most `common` shingles are shared, which bounds the size of either end
-    ends = saved(open_lists.join(own, "set_id", "left").withColumn("common", F.expr("n_shingles - coalesce(own, 0)"))
-                 .withColumn("least_size", F.ceil(F.col("n_shingles") * SIMILAR_PERCENT / 100))
-                 .withColumn("most_size", F.floor(F.col("common") * (100 + SIMILAR_PERCENT) / SIMILAR_PERCENT - F.col("n_shingles")))
-                 .where("most_size >= least_size"), "open-ends")
+               .where("groups > 1").select("shingle", F.col("largest.root").alias("main")))
     size_class = lambda n: F.floor(F.log(F.col(n).cast("double")) / math.log(SIZE_STEP)).cast("int")
-    one = (ends.where("root <> main").select("value", F.col("set_id").alias("a"), F.col("root").alias("root_a"),
-                                             F.col("n_shingles").alias("n_a"), F.col("common").alias("common_a"),
-                                             F.explode(F.sequence(size_class("least_size"), size_class("most_size"))).alias("size_class")))
-    two = ends.select("value", F.col("set_id").alias("b"), F.col("root").alias("root_b"), F.col("n_shingles").alias("n_b"),
-                      F.col("common").alias("common_b"), size_class("n_shingles").alias("size_class"))
-    fits = F.least("common_a", "common_b") * (100 + SIMILAR_PERCENT) >= (F.col("n_a") + F.col("n_b")) * SIMILAR_PERCENT
-    return one.join(two, ["value", "size_class"]).where("root_a <> root_b").where(fits).select("a", "b").union(rare)
+    ends = entries.join(largest, "shingle")
+    one = ends.where("root <> main").select(
+        "shingle", F.col("set_id").alias("a"), F.col("root").alias("root_a"), F.col("n_shingles").alias("n_a"),
+        F.col("left").alias("left_a"), F.explode(F.sequence(size_class("least_size"), size_class("most_size"))).alias("size_class"))
+    two = ends.select("shingle", F.col("set_id").alias("b"), F.col("root").alias("root_b"), F.col("n_shingles").alias("n_b"),
+                      F.col("left").alias("left_b"), (F.col("root") == F.col("main")).alias("in_main"), size_class("n_shingles").alias("size_class"))
+    fits = F.least("left_a", "left_b") * (100 + SIMILAR_PERCENT) >= (F.col("n_a") + F.col("n_b")) * SIMILAR_PERCENT
+    return (one.join(two, ["shingle", "size_class"]).where("root_a <> root_b and (in_main or a < b)")
+            .where(fits).select("a", "b"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -194,8 +202,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Equal sets are compared once. Within a list of sets that share a value,
     each is compared with the most central one, so that a large group of
-    copies costs as many comparisons as it has members. Pairs that this leaves
-    in different groups are then compared where their sizes allow a link.
+    copies costs as many comparisons as it has members. Sketches choose that
+    one first; lists that stay in several groups choose again by whole sets.
+    Pairs that this leaves in different groups are then compared where their
+    rarest common shingle allows a link.
     """
     signed = saved(sketches(docs), "sketches")
     classes = saved(signed.where("n_shingles > 0").groupBy("set_id")
@@ -206,9 +216,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("doc")), "left_semi")
     whole = saved(texts.select("text").mapInArrow(_whole_sets, "set_id long, shingles binary")
                   .where("set_id is not null").dropDuplicates(["set_id"]), "shingle-sets")
-    links = saved(similar_pairs(star_pairs(lists), classes, whole), "links")
+    alone = lists.withColumn("root", F.col("set_id"))
+    links = saved(similar_pairs(star_pairs(alone), classes, whole), "links")
+    groups = connected_components(links)
+
+    unsettled = saved(open_lists(lists, groups), "open-lists")
+    sets = unsettled.select("set_id", "n_shingles").distinct()
+    shared = saved(shared_shingles(sets, whole), "shared-shingles")
+    centrality = shared.groupBy("set_id").agg(F.sum("sharers").alias("sharers"))
+    again = (unsettled.join(centrality, "set_id")
+             .withColumn("centrality", F.col("sharers") / F.col("n_shingles")))
+    links = saved(links.union(similar_pairs(star_pairs(again), classes, whole)), "links")
     groups = connected_components(links)
-    rest = saved(similar_pairs(remaining_pairs(lists, groups, whole), classes, whole), "links")
+
+    rest = saved(similar_pairs(remaining_pairs(shared, with_roots(sets, groups)), classes, whole), "links")
     if rest.limit(1).count():
         groups = connected_components(links.union(rest))
 
