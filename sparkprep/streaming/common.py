@@ -31,15 +31,23 @@ def versions_before(spark: SparkSession, root: str, schema: T.StructType, batch_
     return df.where(F.col("batch_id") < F.lit(batch_id)).drop("batch_id")
 
 
+def last_version(spark: SparkSession, root: str, before: int = 1 << 62) -> int | None:
+    """The largest version id below ``before``, versions without rows included; None if there is none."""
+    if not path_exists(spark, root):
+        return None
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    listed = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    names = [f.getPath().getName() for f in listed]
+    ids = [int(n.split("=")[1]) for n in names if n.startswith("batch_id=")]
+    return max((i for i in ids if i < before), default=None)
+
+
 def latest_before(spark: SparkSession, root: str, schema: T.StructType, batch_id: int) -> DataFrame:
     """The snapshot written by the latest batch before ``batch_id``."""
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], schema)
-    df = spark.read.schema(with_batch(schema)).parquet(root).where(F.col("batch_id") < F.lit(batch_id))
-    last = df.agg(F.max("batch_id")).collect()[0][0]
+    last = last_version(spark, root, batch_id)
     if last is None:
         return spark.createDataFrame([], schema)
-    return df.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    return spark.read.schema(schema).parquet(f"{root}/batch_id={last}")
 
 
 def latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

@@ -3,12 +3,10 @@ segment features maintained, and quality counts per class and hour.
 
 The samples folder is read as a file stream in arrival order; the file
 catalog is re-read at every micro-batch, since files are catalogued while
-their samples keep arriving. Samples of files not yet catalogued are held
-and retried in every later batch. A sample is written once: rows already
-written are excluded by key, so a re-delivery in a later batch never adds
-a second row. Because the stream is in arrival order, the first copy
-written is the earliest received one, which is the copy the batch ingest
-keeps.
+their samples keep arriving. Samples of files not yet catalogued are held,
+and retried in every later batch and once more when the stream has been
+consumed. A repeated sample is written again only when it wins over the copy
+written before, by the rule of the batch ingest; readers take the winner.
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ from sparkprep.functions import is_finite
 from sparkprep.operators import signals as S
 from sparkprep.session import durable, run_folder
 from sparkprep.sources.tables import SAMPLES_SCHEMA, SIGNAL_FILES_SCHEMA
-from sparkprep.streaming.common import (latest, latest_before, run_available, utc_hour,
+from sparkprep.streaming.common import (last_version, latest, latest_before, run_available, utc_hour,
                                         versions_before, write_version)
 
 WRITTEN_SCHEMA = T.StructType([
@@ -54,16 +52,13 @@ def sample_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
-def _index_ranges(rows: DataFrame):
-    """A filter matching each file's sample-index range in ``rows`` (one
-    range per catalogued file present, so a short disjunction)."""
-    ranges = rows.groupBy("file_id").agg(F.min("sample_idx").alias("lo"),
-                                         F.max("sample_idx").alias("hi")).collect()
-    cond = F.lit(False)
-    for r in ranges:
-        cond = cond | ((F.col("file_id") == F.lit(r["file_id"]))
-                       & F.col("sample_idx").between(r["lo"], r["hi"]))
-    return cond
+def _written_copies(written: DataFrame, rows: DataFrame) -> DataFrame:
+    """The winning written copy of samples within each file's index range in ``rows``."""
+    ranges = rows.groupBy("file_id").agg(F.min("sample_idx").alias("low"), F.max("sample_idx").alias("high"))
+    first, last = rows.agg(F.min("file_id"), F.max("file_id")).first()
+    near = (written.where(F.col("file_id").between(first, last)).join(ranges, "file_id")
+            .where("sample_idx between low and high"))
+    return S.dedupe_samples(near).select("file_id", "sample_idx", F.struct("value", "received_at").alias("stored"))
 
 
 def run_sample_stream(spark: SparkSession, samples_folder: str, files_path: str, out: str,
@@ -85,38 +80,44 @@ def run_sample_stream(spark: SparkSession, samples_folder: str, files_path: str,
         write_version(rows.join(catalog.select("file_id"), "file_id", "left_anti"), f"{out}/held", batch_id)
         winners = durable(S.dedupe_samples(S.channel_samples(rows, S.accepted_files(catalog))))
         written = versions_before(s, f"{out}/recordings", WRITTEN_SCHEMA, batch_id)
-        # Only keys inside each file's index range of this batch can clash;
-        # the ranges are pushed into the scan, and since every batch is
-        # written sorted by (file_id, sample_idx), row-group statistics skip
-        # the rest of the table.
-        written = written.where(_index_ranges(winners))
-        new = winners.join(written.select("file_id", "sample_idx"), ["file_id", "sample_idx"], "left_anti") \
-                     .select(*WRITTEN_SCHEMA.names).sortWithinPartitions("file_id", "sample_idx")
-        write_version(new, f"{out}/recordings", batch_id)
+        wins = (S.winner_key(F.col("value"), F.col("received_at"))
+                < S.winner_key(F.col("stored.value"), F.col("stored.received_at")))
+        changed = durable(winners.join(_written_copies(written, winners), ["file_id", "sample_idx"], "left")
+                          .where(F.col("stored").isNull() | wins))
+        write_version(changed.select(*WRITTEN_SCHEMA.names).sortWithinPartitions("file_id", "sample_idx"),
+                      f"{out}/recordings", batch_id)
         new = s.read.schema(WRITTEN_SCHEMA).parquet(f"{out}/recordings/batch_id={batch_id}")
-        counts = new.groupBy("label", utc_hour(F.col("received_at")).alias("hour")).agg(
-            F.count(F.lit(1)).alias("n_samples"),
-            F.count_if(~is_finite(F.col("value"))).alias("n_nonfinite"))
+        replaced = changed.where("stored is not null").select("label", "stored.value", "stored.received_at", F.lit(-1).alias("n"))
+        counted = changed.select("label", "value", "received_at", F.lit(1).alias("n")).union(replaced)
+        counts = counted.groupBy("label", utc_hour(F.col("received_at")).alias("hour")).agg(
+            F.sum("n").alias("n_samples"),
+            F.sum(F.when(~is_finite(F.col("value")), F.col("n")).otherwise(0)).alias("n_nonfinite"))
         write_version(counts, f"{out}/counts", batch_id)
         if keep_features:
             previous = latest_before(s, f"{out}/segments", WRITTEN_SCHEMA, batch_id)
-            seg = S.leading_rows(previous.unionByName(new), segment).select(*WRITTEN_SCHEMA.names)
+            seg = S.leading_segment(previous.unionByName(new), segment).select(*WRITTEN_SCHEMA.names)
             write_version(seg, f"{out}/segments", batch_id)
             seg = s.read.schema(WRITTEN_SCHEMA).parquet(f"{out}/segments/batch_id={batch_id}")
             write_version(S.segment_features(seg).select(*FEATURES_SCHEMA.names), f"{out}/features", batch_id)
 
     stream = sample_stream(spark, samples_folder, glob, max_files_per_trigger)
-    run_available(stream, handle, f"{out}/checkpoint")
+    # stream batches write even versions; the odd one after the last of them settles held samples,
+    # and a later run without new samples writes that version again from the same state
+    run_available(stream, lambda batch, batch_id: handle(batch, 2 * batch_id), f"{out}/checkpoint")
+    last = last_version(spark, f"{out}/held")
+    if last is not None:
+        handle(spark.createDataFrame([], SAMPLES_SCHEMA), last - last % 2 + 1)
 
 
 def written_recordings(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(WRITTEN_SCHEMA).parquet(f"{out}/recordings").select(*RECORDING_COLUMNS)
+    return S.dedupe_samples(spark.read.schema(WRITTEN_SCHEMA).parquet(f"{out}/recordings")).select(*RECORDING_COLUMNS)
 
 
 def stream_quality(spark: SparkSession, out: str) -> DataFrame:
     counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{out}/counts")
     return counts.groupBy("label", "hour").agg(F.sum("n_samples").cast("long").alias("n_samples"),
-                                               F.sum("n_nonfinite").cast("long").alias("n_nonfinite"))
+                                               F.sum("n_nonfinite").cast("long").alias("n_nonfinite")) \
+                 .where("n_samples > 0")
 
 
 def stream_features(spark: SparkSession, out: str) -> DataFrame:

@@ -15,6 +15,7 @@ from sparkprep.operators import signals as S
 from sparkprep.sources import files as file_io
 from sparkprep.sources.tables import SAMPLES_SCHEMA, SIGNAL_FILES_SCHEMA
 from sparkprep.streaming import vibration as stream
+from sparkprep.streaming.common import latest
 
 T0 = dt.datetime(2026, 3, 1, 10, 0, 0)
 
@@ -52,8 +53,7 @@ def test_stream_resumes_and_matches_batch(spark, scratch):
         spark.createDataFrame(rows, SAMPLES_SCHEMA).coalesce(1).write.parquet(f"{landing}/part{i}")
     stream.run_sample_stream(spark, landing, files_path, out, keep_features=True, segment=8,
                              max_files_per_trigger=1)
-    held = spark.read.parquet(f"{out}/held").where("batch_id = 1").count()
-    assert held == 10
+    assert latest(spark, f"{out}/held", SAMPLES_SCHEMA).count() == 10
     # the catalog learns of file 4 and a third file lands; the job restarts
     spark.createDataFrame(catalog_rows(True), SIGNAL_FILES_SCHEMA).write.mode("overwrite").parquet(files_path)
     spark.createDataFrame(batches[2], SAMPLES_SCHEMA).coalesce(1).write.parquet(f"{landing}/part2")
@@ -82,6 +82,37 @@ def test_stream_resumes_and_matches_batch(spark, scratch):
     assert quality == {("Normal", 30, 0), ("IR", 36, 1), ("OR", 14, 0)}
 
 
+def test_late_catalog_and_winning_copies_match_batch(spark, scratch):
+    landing, files_path, out = (os.path.join(scratch, x) for x in ("landing", "files", "out"))
+    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
+    many = [(i, f"Normal_s{i}_0.mat", "p", ["X_DE_time"], None, None, T0) for i in range(100, 5100)]
+    batches = [[(1, "X1_DE_time", 0, 5.0, at(90)), (1, "X1_DE_time", 1, float("nan"), at(90)), (4, "X4_DE_time", 0, 1.5, at(1))]
+               + [(f[0], "X_DE_time", 0, 1.0, at(0)) for f in many],
+               [(1, "X1_DE_time", 0, 3.0, at(90)),   # same arrival time, smaller value
+                (1, "X1_DE_time", 1, 7.0, at(10)),   # an earlier copy that lands later
+                (100, "X_DE_time", 0, 0.5, at(60))]]  # a later copy, which loses
+    spark.createDataFrame(catalog_rows(False) + many, SIGNAL_FILES_SCHEMA).write.parquet(files_path)
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, SAMPLES_SCHEMA).coalesce(1).write.parquet(f"{landing}/part{i}")
+        stream.run_sample_stream(spark, landing, files_path, out, keep_features=True, segment=8)
+    # file 4 is catalogued after the last sample
+    catalog = spark.createDataFrame(catalog_rows(True) + many, SIGNAL_FILES_SCHEMA)
+    catalog.write.mode("overwrite").parquet(files_path)
+    for _ in range(2):
+        stream.run_sample_stream(spark, landing, files_path, out, keep_features=True, segment=8)
+
+    every = spark.createDataFrame([r for b in batches for r in b], SAMPLES_SCHEMA)
+    rows = S.channel_samples(every, S.accepted_files(S.parse_recording_names(catalog)))
+    expected = {tuple(r) for r in S.dedupe_samples(rows).select(*stream.RECORDING_COLUMNS).collect()}
+    got = [tuple(r) for r in stream.written_recordings(spark, out).collect()]
+    assert len(got) == len(expected) == 5003 and set(got) == expected
+    assert {r[-1] for r in got if r[1] == 1} == {3.0, 7.0} and any(r[1] == 4 for r in got)
+    feats = {r.recording_id: r.mean for r in stream.stream_features(spark, out).collect()}
+    assert feats["Normal_s1_0"] == 5.0 and feats["OR007_s4_2"] == 1.5 and len(feats) == 5002
+    quality = {(r.label, r.hour.hour - T0.hour): (r.n_samples, r.n_nonfinite) for r in stream.stream_quality(spark, out).collect()}
+    assert quality == {("Normal", 0): (5001, 0), ("Normal", 1): (1, 0), ("OR", 0): (1, 0)}
+
+
 def test_csv_round_trip_keeps_null_and_empty_apart(spark, scratch):
     # made-up rows with commas, quotes, line breaks, an empty string and a NULL
     rows = [(1, 'a, "quoted"\nline', 1.5), (2, "", None), (3, None, -0.25), (4, "ünï", 1e20)]
