@@ -1,10 +1,12 @@
 """Log-probabilities of texts under a subword model that sums over segmentations.
 
 A text is a sequence of pieces, drawn independently from an existing
-vocabulary to which a corpus adds its frequent words. Its probability adds up
-all ways to cut it into pieces, by the forward recursion over the lattice of
-each word. The vocabulary's own scores are where piece probabilities start;
-expectation maximisation fits them to the words that are not frequent.
+vocabulary to which a corpus adds each word that recurs. Its probability adds
+up all ways to cut it into pieces, by the forward recursion over the lattice of
+each word. In the corpus, the first occurrence of a word counts as spelled out
+and all others as whole, so what the spelling learns stands for new words. The
+vocabulary's own scores are where piece probabilities start; expectation
+maximisation fits them to the distinct words.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from sparkprep.sources.tables import read_table
 VOCABULARY = "piece_bpe_32k.model"
 MOST_PIECE_CHARS = 16
 FITTING_ROUNDS = 2
-#: Words, seen twice or more, that are pieces of their own. Every task holds their counts; the counts of all others are joined.
+#: Words whose counts and probabilities every task holds; those of all others are joined, with the same result.
 FREQUENT_WORDS = 100_000
 #: Lattice cells that are worked on at once.
 CELLS = 1_000_000
@@ -148,21 +150,22 @@ def _slices(batch, rows: int = 1000):
 def _counted(batches):
     for batch in batches:
         for part in _slices(batch):
-            _, words, at = _flat(texts_of(part.column(0)))
+            sizes, words, at = _flat(texts_of(part.column(0)))
+            learn = np.repeat(part.column(1).to_numpy(zero_copy_only=False), sizes)
             yield pa.record_batch({"word": pa.array(words, pa.binary()).cast(pa.string()),
-                                   "n": pa.array(np.bincount(at, minlength=len(words)), pa.int64())})
+                                   "n": pa.array(np.bincount(at[learn], minlength=len(words)), pa.int64())})
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """Each distinct word (A-Z in lower case) of the texts with its count."""
-    return docs.select("text").mapInArrow(_counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def word_counts(docs: DataFrame, learn: str) -> DataFrame:
+    """Each distinct word (A-Z in lower case) of the texts with its count in those where ``learn`` is true."""
+    return docs.select("text", learn).mapInArrow(_counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def fitted(pieces: Pieces, counts: DataFrame, texts: int, frequent: int = 0,
+def fitted(pieces: Pieces, counts: DataFrame, texts: int, whole: int = 0,
            rounds: int = FITTING_ROUNDS) -> Pieces:
     """The pieces with probabilities fitted to a table of word counts, each round a pass over all of it.
 
-    ``texts`` ends and ``frequent`` whole words are pieces besides. A half is added to each expected count, so that no piece becomes impossible.
+    ``texts`` ends and ``whole`` whole words are pieces besides. A half is added to each expected count, so that no piece becomes impossible.
     """
     for _ in range(rounds):
         def expect(batches, now=pieces):
@@ -180,29 +183,41 @@ def fitted(pieces: Pieces, counts: DataFrame, texts: int, frequent: int = 0,
                 chars += n
             else:
                 found[piece] += n
-        total = found.sum() + chars + texts + 1 + frequent
+        total = found.sum() + chars + texts + 1 + whole
         pieces = Pieces(pieces.hashes, np.log(found / total), np.log((texts + 1) / total), np.log(chars / total) - np.log(256), total)
     return pieces
 
 
-def _scorer(pieces: Pieces, hashes: np.ndarray, counts: np.ndarray, whole: np.ndarray):
+def _word_scores(pieces: Pieces):
+    """For words and their counts: hash, count and log-probability, spelled out or, for those that recur, as a whole."""
+    def score(batches):
+        for batch in batches:
+            logs, n = word_logs(batch.column(0).to_pylist(), pieces), batch.column(1).to_numpy()
+            recurs = n > 1
+            logs[recurs] = np.logaddexp(logs[recurs], np.log((n[recurs] - 1) / pieces.total))
+            yield pa.record_batch({"word": pa.array(hash_words(texts_of(batch.column(0)), len(n)).view(np.int64), pa.int64()),
+                                   "n": batch.column(1), "log": pa.array(logs, pa.float64())})
+    return score
+
+
+def _scorer(hashes: np.ndarray, counts: np.ndarray, word_scores: np.ndarray):
+    """Sums for each text over the words that are given (by hash, in order), and the hashes of its other words."""
     def score(batches):
         for batch in batches:
             for part in _slices(batch):
                 sizes, words, at = _flat(texts_of(part.column(1)))
                 own = hash_words(words, len(words)).view(np.int64)
-                place = np.minimum(np.searchsorted(hashes, own), max(0, len(hashes) - 1))
-                known = hashes[place] == own if len(hashes) else np.zeros(len(own), bool)
-                adds = np.where(known, np.log10(counts[place] + 1.0), 0.0) if len(hashes) else np.zeros(len(own))
+                place = np.searchsorted(hashes, own)
+                held = place < len(hashes)
+                held[held] = hashes[place[held]] == own[held]
+                values = np.zeros((3, len(own)))
+                values[:, held] = word_scores[place[held]], np.log10(counts[place[held]] + 1.0), np.ones(held.sum())
                 doc = np.repeat(np.arange(len(sizes)), sizes)
-                logs = whole[place] if len(hashes) else np.zeros(len(own))
-                logs[~known] = word_logs([w.decode() for w, k in zip(words, known.tolist()) if not k], pieces)
-                sums = [np.bincount(doc, x[at], len(sizes)) for x in (logs, adds, known)]
-                rare = ~known[at]
+                sums = [np.bincount(doc, x[at], len(sizes)) for x in values]
+                rare = ~held[at]
                 ends = np.concatenate(([0], np.cumsum(np.bincount(doc[rare], minlength=len(sizes)))))
                 yield pa.record_batch({
-                    "row": part.column(0), "n_words": pa.array(sizes, pa.int64()),
-                    "score": pa.array((sums[0] + pieces.end) / np.log(10), pa.float64()),
+                    "row": part.column(0), "n_words": pa.array(sizes, pa.int64()), "logs": pa.array(sums[0], pa.float64()),
                     "log_counts": pa.array(sums[1], pa.float64()), "known": pa.array(sums[2].astype(np.int64), pa.int64()),
                     "rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(own[at][rare], pa.int64()))})
     return score
@@ -219,47 +234,38 @@ def text_scores(docs: DataFrame, learn: Column, vocabulary: str) -> DataFrame:
     texts consist of their end. Every row is returned; with nothing to learn
     from, the vocabulary's own scores decide.
 
-    Words are counted and compared by 64-bit hashes. Counts of the most
-    frequent words are at hand in each task, all others are joined.
+    Each distinct word is scored once; words are compared by 64-bit hashes.
+    Scores of the most frequent words are at hand in each task, all others are
+    joined.
     """
     base = docs.select(F.struct("doc_id", F.coalesce(learn, F.lit(False)).alias("learn")).alias("document"), "text")
-    training = base.where("document.learn")
-    counts = saved(word_counts(training), "word-counts")
-    seen, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    texts = training.count()
-    tokens, distinct = seen + texts, distinct + (texts > 0)
-    frequent = saved(counts.where("n > 1").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS), "frequent-words")
-    top = frequent.toArrow()
+    counts = saved(word_counts(base.select("text", "document.learn"), "learn"), "word-counts")
+    learned = counts.where("n > 0")
+    seen, distinct = learned.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    texts = base.where("document.learn").count()
     pieces = Pieces.load(vocabulary)
     if seen:
-        others = counts.join(F.broadcast(frequent.select("word")), "word", "left_anti")
-        pieces = fitted(pieces, others, texts, sum(top.column("n").to_pylist()))
-    words, times = top.column("word").to_pylist(), top.column("n").to_numpy()
-    whole = np.logaddexp(word_logs(words, pieces), np.log(times / pieces.total)) if words else np.empty(0)
-    hashes = hash_words(top.column("word").cast(pa.binary()).to_pylist(), len(top)).view(np.int64)
-    order = np.argsort(hashes)
-    scorer = _scorer(pieces, hashes[order], times[order], whole[order])
+        pieces = fitted(pieces, learned.select("word", F.lit(1.0).alias("n")), texts, seen - distinct)
+    tokens, distinct = seen + texts, distinct + (texts > 0)
+    words = saved(counts.mapInArrow(_word_scores(pieces), "word long, n long, log double"), "word-scores")
+    top = words.where("n > 1").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    order = np.argsort(top.column("word").to_numpy())
+    hashes, times, logs = (top.column(c).to_numpy()[order] for c in ("word", "n", "log"))
 
     rows = saved(base.select("document", F.monotonically_increasing_id().alias("row"), "text").select("row", "document", "text")
                  .select(F.struct("row", "document").alias("row"), "text")
-                 .mapInArrow(scorer, "row struct<row:long,document:struct<doc_id:" + docs.schema["doc_id"].dataType.simpleString()
-                             + ",learn:boolean>>, n_words long, score double, log_counts double, known long, rare array<long>"), "text-scores")
-    hashed = counts.mapInArrow(_hashed, "word long, n long")
-    rare = (rows.select(F.col("row.row").alias("row"), F.explode("rare").alias("word")).join(hashed, "word").groupBy("row")
-            .agg(F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs"), F.count("*").alias("more_known")))
+                 .mapInArrow(_scorer(hashes, times, logs), "row struct<row:long,document:struct<doc_id:" + docs.schema["doc_id"].dataType.simpleString()
+                             + ",learn:boolean>>, n_words long, logs double, log_counts double, known long, rare array<long>"), "text-scores")
+    rare = (rows.select(F.col("row.row").alias("row"), F.explode("rare").alias("word")).join(words, "word").groupBy("row")
+            .agg(F.sum("log").alias("more_logs"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_counts"), F.count_if(F.col("n") > 0).alias("more_known")))
     ends = F.lit(float(np.log10(texts + 1)))
     n_tokens = F.col("n_words") + 1
-    return (rows.select("row.*", "n_words", "score", "log_counts", "known").join(rare, "row", "left")
+    return (rows.select("row.*", "n_words", "logs", "log_counts", "known").join(rare, "row", "left")
             .select("document", n_tokens.alias("n_tokens"),
                     (F.col("known") + F.coalesce("more_known", F.lit(0)) + int(texts > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-                    (F.col("log_counts") + F.coalesce("more_logs", F.lit(0.0)) + ends
-                     - n_tokens * float(np.log10(tokens + distinct + 1))).alias("base_score"), "score"))
-
-
-def _hashed(batches):
-    for batch in batches:
-        words = texts_of(batch.column(0))
-        yield pa.record_batch({"word": pa.array(hash_words(words, len(words)).view(np.int64), pa.int64()), "n": batch.column(1)})
+                    (F.col("log_counts") + F.coalesce("more_counts", F.lit(0.0)) + ends
+                     - n_tokens * float(np.log10(tokens + distinct + 1))).alias("base_score"),
+                    ((F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) + float(pieces.end)) / float(np.log(10))).alias("score")))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

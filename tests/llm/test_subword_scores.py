@@ -64,3 +64,15 @@ def test_word_model_matches_plain_counts(spark, monkeypatch):
             assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own))
             assert r.score < 0
     assert text_scores(docs.limit(0), F.lit(True), path).count() == 0
+
+
+def test_every_recurring_word_is_learned_whatever_tasks_hold(spark, monkeypatch):
+    texts = ["zqxvk wug the the", "wug the zqxvk blick", "zqxvk", "zqxkv", "wug", "blick"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = []
+    for held in (100, 1, 0):
+        monkeypatch.setattr("sparkprep.llm.subword_scores.FREQUENT_WORDS", held)
+        found.append({r.document.doc_id: r.score for r in text_scores(docs, F.col("doc_id") < 2, path).collect()})
+    assert found[1] == pytest.approx(found[0]) and found[2] == pytest.approx(found[0])
+    assert all(x[2] > x[3] + 2 for x in found)
