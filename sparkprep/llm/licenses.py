@@ -1,13 +1,15 @@
 """Licence notices in documents, by similarity to templates.
 
-Notices are compared as sets of word pairs with the Dice coefficient. Two sets
-of very different size cannot be similar, so size bounds leave few templates
-to compare with.
+Runs of words anywhere in a text are compared with templates, as sets of word
+pairs with the Dice coefficient. A run that is similar shares most pairs of the
+template and is not much longer, so few runs need a comparison.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
+import math
+from collections import Counter, defaultdict
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,55 +48,80 @@ TEMPLATES = [
 ]
 
 
-def word_pairs(text: str) -> frozenset[tuple[bytes, bytes]]:
-    """The distinct pairs of neighbouring words, in lower case and without punctuation."""
-    words = plain_words(text)
-    return frozenset(zip(words, words[1:]))
+def notice_words(text: str) -> list[bytes]:
+    """The words of a text in lower case, cut at hyphens and without other punctuation."""
+    return plain_words(text.replace("-", " "))
+
+
+@dataclass
+class Template:
+    """A notice as word pairs, with the fewest pairs that a similar run shares and the most that it has."""
+
+    name: str
+    pairs: frozenset[tuple[bytes, bytes]]
+    fewest: int
+    most: int
+
+    @classmethod
+    def of(cls, name: str, text: str, least: float) -> Template:
+        words = notice_words(text)
+        pairs = frozenset(zip(words, words[1:]))
+        return cls(name, pairs, max(1, math.ceil(len(pairs) * least / (2 - least) - 1e-9)),
+                   math.floor((len(words) - 1) * (2 - least) / least + 1e-9))
 
 
 class Matcher:
-    """Templates in order of size, with all their word pairs for a quick first look."""
+    """Templates by their word pairs."""
 
     def __init__(self, templates: list[tuple[str, str]], least: float):
-        found = sorted(((word_pairs(text), name) for name, text in templates), key=lambda x: len(x[0]))
-        self.templates = [x for x in found if x[0]]
-        self.sizes = [len(pairs) for pairs, _ in self.templates]
-        self.known = frozenset().union(*(pairs for pairs, _ in self.templates))
         self.least = least
-
-    def similar(self, text: str) -> dict[str, float]:
-        """The licences whose templates reach the least similarity, each with its highest."""
-        words = plain_words(text)
-        if self.known.isdisjoint(zip(words, words[1:])):
-            return {}
-        pairs, out = set(zip(words, words[1:])), {}
-        low, high = len(pairs) * self.least / (2 - self.least), len(pairs) * (2 - self.least) / self.least
-        for template, name in self.templates[bisect_left(self.sizes, low - 1e-9):bisect_right(self.sizes, high + 1e-9)]:
-            dice = 2 * len(pairs & template) / (len(pairs) + len(template))
-            if dice >= self.least:
-                out[name] = max(dice, out.get(name, 0))
+        self.having = defaultdict(list)
+        for template in (Template.of(name, text, least) for name, text in templates):
+            for pair in template.pairs:
+                self.having[pair].append(template)
+        self.known = frozenset(self.having)
+
+    def runs(self, template: Template, words: list[bytes], pairs: list[tuple[bytes, bytes]]):
+        """The most similar run from each place where one starts: similarity, first word and end."""
+        places = [i for i, pair in enumerate(pairs) if pair in template.pairs]
+        for start, enough in zip(places, places[template.fewest - 1:]):
+            if enough - start >= template.most:
+                continue
+            own, common, best = set(), 0, (0.0, 0, 0)
+            for i in range(start, min(start + template.most, len(pairs))):
+                known = pairs[i] in template.pairs
+                common += known and pairs[i] not in own
+                own.add(pairs[i])
+                dice = 2 * common / (len(own) + len(template.pairs))
+                if known and dice >= self.least and dice > best[0]:
+                    best = (dice, start, i + 2)
+            if best[0]:
+                yield best
+
+    def notices(self, text: str) -> dict[str, float]:
+        """The licences that a text names, each with its highest similarity."""
+        words = notice_words(text)
+        pairs = list(zip(words, words[1:]))
+        shared, having = Counter(), {}
+        for pair in self.known.intersection(pairs):
+            for template in self.having[pair]:
+                shared[id(template)] += 1
+                having[id(template)] = template
+        out = {}
+        for key, t in having.items():
+            if shared[key] >= t.fewest:
+                for dice, _, _ in self.runs(t, words, pairs):
+                    out[t.name] = max(dice, out.get(t.name, 0))
         return out
 
 
-def passages(text: str):
-    """The parts of a text that may be a notice: each line, and each paragraph of several lines."""
-    for paragraph in text.split("\n\n"):
-        lines = paragraph.split("\n")
-        yield from lines
-        if len(lines) > 1:
-            yield paragraph
-
-
 def _search(templates: list[tuple[str, str]], least: float):
     def search(batches):
         matcher = Matcher(templates, least)
         for batch in batches:
             rows, names, scores = [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                found: dict[str, float] = {}
-                for passage in passages(text or ""):
-                    for name, dice in matcher.similar(passage).items():
-                        found[name] = max(dice, found.get(name, 0))
+                found = matcher.notices(text or "")
                 rows += [row] * len(found)
                 names += found
                 scores += found.values()
@@ -104,7 +131,7 @@ def _search(templates: list[tuple[str, str]], least: float):
 
 
 def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = LEAST_SIMILARITY) -> DataFrame:
-    """The licences that documents name in a line or paragraph.
+    """The licences that documents name anywhere in their text.
 
     ``docs`` has doc_id and text; ``templates`` are pairs of name and text. Two
     notices are similar when twice their common word pairs make up ``least`` of

@@ -1,24 +1,28 @@
 import random
 
-from sparkprep.llm.licenses import TEMPLATES, Matcher, license_notices, word_pairs
+from sparkprep.llm.licenses import TEMPLATES, Matcher, Template, license_notices, notice_words
 
 
-def test_size_bounds_lose_no_template():
+def test_size_bounds_lose_no_run():
     rng = random.Random(1)
     for least in (0.5, 0.8, 1.0):
         matcher = Matcher(TEMPLATES, least)
-        for _ in range(300):
-            words = rng.choice(TEMPLATES)[1].split()
+        for _ in range(60):
+            words = rng.choice(TEMPLATES)[1].split()[:25]
             for _ in range(rng.randrange(6)):
                 words[rng.randrange(len(words))] = rng.choice(["", "license", "other", "MIT"])
-            text = " ".join(words)
-            own, expected = word_pairs(text), {}
-            for name, template in TEMPLATES:
-                pairs = word_pairs(template)
-                dice = 2 * len(own & pairs) / max(1, len(own) + len(pairs))
-                if dice >= least:
-                    expected[name] = max(dice, expected.get(name, 0))
-            assert matcher.similar(text) == expected
+            words = notice_words(" ".join(["some", "text", *words, "under", "the", "end"]))
+            pairs = list(zip(words, words[1:]))
+            for name, text in rng.sample(TEMPLATES, 15):
+                template = Template.of(name, text, least)
+                expected = 0
+                for i in range(len(pairs)):
+                    for j in range(i + 1, min(len(pairs), i + template.most) + 1):
+                        own = set(pairs[i:j])
+                        dice = 2 * len(own & template.pairs) / (len(own) + len(template.pairs))
+                        if dice >= least and pairs[j - 1] in template.pairs:
+                            expected = max(dice, expected)
+                assert max((r[0] for r in matcher.runs(template, words, pairs)), default=0) == expected
 
 
 def test_finds_notices_in_lines_and_paragraphs(spark):
@@ -27,5 +31,14 @@ def test_finds_notices_in_lines_and_paragraphs(spark):
             (5, "All rights reserved to nobody in this long sentence."), (6, "word " * 20000), (7, "ALL RIGHTS RESERVED.\n" * 3)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, license string")
     assert {(r.doc_id, r.license, r.similarity) for r in license_notices(docs).collect()} == {
-        (1, "MIT", 1.0), (2, "BSD", 1.0), (7, "all rights reserved", 1.0)}
+        (1, "MIT", 1.0), (2, "BSD", 1.0), (5, "all rights reserved", 1.0), (7, "all rights reserved", 1.0)}
     assert license_notices(docs.limit(0)).count() == 0
+
+
+def test_finds_notices_inside_longer_text():
+    matcher = Matcher(TEMPLATES, 0.8)
+    words = next(t for n, t in TEMPLATES if n == "MIT" and len(t) > 100).split()
+    comment = "/*\n" + "".join(f" * {' '.join(words[i:i + 9])}\n" for i in range(0, len(words), 9)) + " */\nint x;"
+    assert matcher.notices(comment) == {"MIT": 1.0}
+    assert matcher.notices("We thank all readers of this page. Released under the MIT License. See the site for more.") == {"MIT": 1.0}
+    assert matcher.notices("My page (c) 2020 Someone. All rights reserved.") == {"all rights reserved": 1.0}
