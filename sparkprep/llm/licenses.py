@@ -2,12 +2,15 @@
 
 Runs of words anywhere in a text are compared with templates, as sets of word
 pairs with the Dice coefficient. A run that is similar shares most pairs of the
-template and is not much longer, so few runs need a comparison.
+template and is not much longer, so few runs need a comparison. Of templates
+that match the same words, the best one counts, and words that tell licences
+apart (versions, NC, SA, ND, Lesser, Affero) must agree.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 
@@ -31,28 +34,62 @@ TEMPLATES = [
             " documentation files (the \"Software\"), to deal in the Software without restriction, including without"
             " limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the"
             " Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-            " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
-            " option) any later version."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
             " the following conditions are met:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
     ("all rights reserved", "All rights reserved."),
 ]
 
 
+def _families():
+    """Notices of licences that come in versions and variants."""
+    for name, kind, numbers in (("GPL", "", "23"), ("LGPL", "Lesser ", "23"), ("AGPL", "Affero ", "3")):
+        full = f"GNU {kind}General Public License"
+        yield name, f"This work is licensed under the {full}."
+        for n in numbers:
+            yield f"{name}-{n}.0", f"This work is licensed under the {full}, version {n}."
+            yield f"{name}-{n}.0", f"Licensed under the {full} v{n}.0."
+            yield name, (f"This program is free software: you can redistribute it and/or modify it under the terms of the {full}"
+                         f" as published by the Free Software Foundation, either version {n} of the License, or (at your option)"
+                         " any later version.")
+    for name, *kinds in (("CC-BY", ""), ("CC-BY-SA", "-ShareAlike", "-Share Alike"), ("CC-BY-NC", "-NonCommercial"),
+                         ("CC-BY-ND", "-NoDerivatives", "-No Derivative Works"),
+                         ("CC-BY-NC-SA", "-NonCommercial-ShareAlike", "-NonCommercial-Share Alike"),
+                         ("CC-BY-NC-ND", "-NonCommercial-NoDerivatives", "-NonCommercial-No Derivative Works")):
+        short = name.replace("-", " ", 1)
+        for number, area in (("", ""), ("-4.0", " 4.0 International"), ("-3.0", " 3.0 Unported"), ("-2.5", " 2.5 Generic"),
+                             ("-2.0", " 2.0 Generic"), ("-1.0", " 1.0 Generic")):
+            yield name + number, f"Licensed under {short} {number[1:]}."
+            for kind in kinds:
+                yield name + number, f"This work is licensed under a Creative Commons Attribution{kind}{area} License."
+
+
+TEMPLATES += _families()
+
+#: Words that tell apart the licences of a family, whose notices have one of the words of FAMILIES.
+VARIANTS = {b"nc": "NC", b"noncommercial": "NC", b"non": "NC", b"sa": "SA", b"sharealike": "SA", b"share": "SA", b"nd": "ND",
+            b"noderivatives": "ND", b"noderivs": "ND", b"derivative": "ND", b"lesser": "Lesser", b"library": "Lesser", b"affero": "Affero"}
+FAMILIES = {b"cc", b"commons", b"gnu"}
+VERSION = re.compile(rb"v?([1-9]?\d)")
+
+
 def notice_words(text: str) -> list[bytes]:
     """The words of a text in lower case, cut at hyphens and without other punctuation."""
     return plain_words(text.replace("-", " "))
 
 
+def versions(words: list[bytes]) -> set[bytes]:
+    """The version numbers among words; 2, v2 and 2.0 are the same."""
+    found = (VERSION.fullmatch(w) for w in words)
+    return {m[1][:1] if m[1].endswith(b"0") else m[1] for m in found if m}
+
+
+def variants(words: list[bytes]) -> set[str]:
+    """The variants that words name."""
+    return {VARIANTS[w] for w in words if w in VARIANTS}
+
+
 @dataclass
 class Template:
     """A notice as word pairs, with the fewest pairs that a similar run shares and the most that it has."""
@@ -61,13 +98,20 @@ class Template:
     pairs: frozenset[tuple[bytes, bytes]]
     fewest: int
     most: int
+    versions: set[bytes]
+    variants: set[str] | None
 
     @classmethod
     def of(cls, name: str, text: str, least: float) -> Template:
         words = notice_words(text)
         pairs = frozenset(zip(words, words[1:]))
         return cls(name, pairs, max(1, math.ceil(len(pairs) * least / (2 - least) - 1e-9)),
-                   math.floor((len(words) - 1) * (2 - least) / least + 1e-9))
+                   math.floor((len(words) - 1) * (2 - least) / least + 1e-9), versions(words),
+                   variants(words) if FAMILIES.intersection(words) else None)
+
+    def agrees(self, words: list[bytes]) -> bool:
+        """Whether words name the version and variant of this licence."""
+        return self.versions <= versions(words) and self.variants in (None, variants(words))
 
 
 class Matcher:
@@ -93,7 +137,7 @@ class Matcher:
                 common += known and pairs[i] not in own
                 own.add(pairs[i])
                 dice = 2 * common / (len(own) + len(template.pairs))
-                if known and dice >= self.least and dice > best[0]:
+                if known and dice >= self.least and dice > best[0] and template.agrees(words[start:i + 3]):
                     best = (dice, start, i + 2)
             if best[0]:
                 yield best
@@ -107,11 +151,13 @@ class Matcher:
             for template in self.having[pair]:
                 shared[id(template)] += 1
                 having[id(template)] = template
-        out = {}
-        for key, t in having.items():
-            if shared[key] >= t.fewest:
-                for dice, _, _ in self.runs(t, words, pairs):
-                    out[t.name] = max(dice, out.get(t.name, 0))
+        found = [(len(t.versions), dice, end - start, start, end, t.name) for key, t in having.items() if shared[key] >= t.fewest
+                 for dice, start, end in self.runs(t, words, pairs)]
+        taken, out = bytearray(len(words)), {}
+        for _, dice, size, start, end, name in sorted(found, reverse=True):
+            if taken.find(1, start, end) < 0:
+                taken[start:end] = b"\1" * size
+                out[name] = max(dice, out.get(name, 0))
         return out
 
 
@@ -135,7 +181,8 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
 
     ``docs`` has doc_id and text; ``templates`` are pairs of name and text. Two
     notices are similar when twice their common word pairs make up ``least`` of
-    the pairs of both. Returns doc_id, license and similarity (the highest found),
+    the pairs of both. Words count for one licence only, the one whose version is
+    named or else the most similar. Returns doc_id, license and similarity (the highest found),
     one row for each document and licence. Texts without a notice, null and
     empty ones give no row; repeated rows give repeated rows. Templates of a
     single word match nothing. Other columns are not read.

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from sparkprep.llm.licenses import TEMPLATES, Matcher, Template, license_notices, notice_words
 
 
@@ -20,7 +22,7 @@ def test_size_bounds_lose_no_run():
                     for j in range(i + 1, min(len(pairs), i + template.most) + 1):
                         own = set(pairs[i:j])
                         dice = 2 * len(own & template.pairs) / (len(own) + len(template.pairs))
-                        if dice >= least and pairs[j - 1] in template.pairs:
+                        if dice >= least and pairs[j - 1] in template.pairs and template.agrees(words[i:j + 2]):
                             expected = max(dice, expected)
                 assert max((r[0] for r in matcher.runs(template, words, pairs)), default=0) == expected
 
@@ -42,3 +44,22 @@ def test_finds_notices_inside_longer_text():
     assert matcher.notices(comment) == {"MIT": 1.0}
     assert matcher.notices("We thank all readers of this page. Released under the MIT License. See the site for more.") == {"MIT": 1.0}
     assert matcher.notices("My page (c) 2020 Someone. All rights reserved.") == {"all rights reserved": 1.0}
+
+
+@pytest.mark.parametrize("text, name", [
+    ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License.", "GPL"),
+    ("This file is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC-BY-NC-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 License.", "CC-BY-SA-4.0"),
+    ("This work is licensed under a Creative Commons Attribution 3.0 Unported License.", "CC-BY-3.0"),
+    ("Licensed under CC BY-NC-ND 4.0. No warranty.", "CC-BY-NC-ND-4.0"),
+])
+def test_versions_and_variants_are_told_apart(text, name):
+    assert list(Matcher(TEMPLATES, 0.8).notices(f"Some words. {text} More words.")) == [name]
+
+
+def test_each_template_names_its_own_licence():
+    matcher = Matcher(TEMPLATES, 0.8)
+    assert [(n, t) for n, t in TEMPLATES if matcher.notices(t) != {n: 1.0}] == []
