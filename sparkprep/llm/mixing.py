@@ -3,7 +3,8 @@
 Among all mixes that meet the targets, the one closest to the natural corpus
 (in relative entropy, token by token) tilts each document's prior rate by a
 factor exp(t) of its source. Newton steps on the convex dual find the tilts;
-rates are then rounded to whole copies.
+rates are then rounded to whole copies, those of the longest documents first,
+so that the others make up for what such a document takes too much or too little.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ MOST_COPIES = 2
 #: Newton steps end when each source is this close to its target.
 TOLERANCE = 1e-9
 MOST_STEPS = 60
-#: Ways to round the rates of a source, of which the closest to its target is taken.
+#: Documents of a source, the longest ones, that are rounded one after the other.
+LONGEST = 256
+#: Ways to round the rates of its other documents, of which the closest to what is left of the target is taken.
 ROUNDINGS = 64
 
 
@@ -94,10 +97,66 @@ def source_tilts(sized: DataFrame, targets: DataFrame, most: int = MOST_COPIES)
     return state.select("source", "source_size", "target", "tilt")
 
 
-def _rounded(draw: str | int | Column) -> Column:
-    """Copies of a document: its rate rounded up or down by a repeatable draw."""
-    part = F.pmod(F.xxhash64("key", draw), F.lit(1 << 40)) / float(1 << 40)
-    return F.floor(F.col("rate") + part)
+def _draw(n: Column) -> Column:
+    """A repeatable draw from 0 to 1 for a document."""
+    return F.pmod(F.xxhash64("key", n), F.lit(1 << 40)) / float(1 << 40)
+
+
+def _one_by_one(longest: str, left: str, able: str, mean: str) -> Column:
+    """Keys of the documents to round up, and what is then left for all others.
+
+    ``left`` is the number of words that rounding up has to add, ``able`` what it
+    can add and ``mean`` what it adds at the given rates. Each document is
+    rounded so that the ones after it can still add the rest, at rates that
+    change least.
+    """
+    def step(now: Column, doc: Column) -> Column:
+        able, mean = now["able"] - doc["size"], now["mean"] - doc["size"] * doc["part"]
+
+        def cost(left: Column) -> Column:
+            return F.struct(F.greatest(F.lit(0.0), -left, left - able), F.abs(left - mean))
+
+        up = cost(now["left"] - doc["size"]) < cost(now["left"])
+        return F.struct(F.when(up, now["left"] - doc["size"]).otherwise(now["left"]).alias("left"), able.alias("able"), mean.alias("mean"),
+                        F.when(up, F.concat(now["up"], F.array(doc["key"]))).otherwise(now["up"]).alias("up"))
+
+    start = F.struct(F.col(left).alias("left"), F.col(able).alias("able"), F.col(mean).alias("mean"), F.array().cast("array<bigint>").alias("up"))
+    return F.aggregate(F.reverse(F.array_sort(F.coalesce(longest, F.array().cast("array<struct<size:double,part:double,key:bigint>>")))), start, step)
+
+
+def _rounding_plan(rated: DataFrame) -> DataFrame:
+    """How to round the rates of each source (``of``), from a table of source, target, size, key and rate."""
+    parts = rated.withColumn("part", F.col("rate") - F.floor("rate")).withColumn("class", F.floor(F.log2("size")))
+    open_size = F.when(F.col("part") > 0, F.col("size")).otherwise(0).cast("double")
+    classes = saved(parts.groupBy("source", "target", "class").agg(
+        F.sum(F.col("size") * F.floor("rate")).alias("low"), F.sum(open_size).alias("able"),
+        F.sum(F.col("size") * F.col("part")).alias("mean"), F.count_if(open_size > 0).alias("docs")), "size-classes")
+    larger = Window.partitionBy("source").orderBy(F.desc("class"))
+    sources = (classes.withColumn("longer", F.sum("docs").over(larger))
+               .groupBy(F.col("source").alias("of"), "target")
+               .agg((F.col("target") - F.sum("low")).alias("left"), F.sum("able").alias("able"), F.sum("mean").alias("mean"),
+                    F.min(F.when(F.col("longer") <= LONGEST, F.col("class"))).alias("long_class")))
+    sources = saved(sources, "size-limits")
+    longest = (parts.where("part > 0").join(sources.select("of", "long_class"), _same("source", "of")).where(F.col("class") >= F.col("long_class"))
+               .groupBy("of", "key").agg(F.sum("size").cast("double").alias("size"), F.max("part").alias("part"))
+               .groupBy(F.col("of").alias("s")).agg(F.collect_list(F.struct("size", "part", "key")).alias("longest")))
+    return saved(sources.join(longest, _same("of", "s"), "left")
+                 .select("of", "long_class", _one_by_one("longest", "left", "able", "mean").alias("rest"))
+                 .select("of", "long_class", "rest.*"), "rounded-longest")
+
+
+def _copies(draw: Column) -> Column:
+    """Copies of a document by the plan of its source: its rate rounded up or down.
+
+    Draws from ``ROUNDINGS`` on round all documents alike, which can come closer where a source has few.
+    """
+    part = F.col("rate") - F.floor("rate")
+    scaled = (F.when(F.col("left") <= F.col("mean"), part * F.greatest(F.lit(0.0), "left") / F.nullif(F.col("mean"), F.lit(0.0)))
+              .otherwise(1 - (1 - part) * F.greatest(F.lit(0.0), F.col("able") - F.col("left")) / F.nullif(F.col("able") - F.col("mean"), F.lit(0.0))))
+    chance = F.when((part > 0) & (F.col("size") > 0), F.coalesce(scaled, part)).otherwise(part)
+    up = F.when(draw >= ROUNDINGS, _draw(draw - ROUNDINGS) < part).when((part > 0) & (F.floor(F.log2("size")) >= F.col("long_class")), F.array_contains("up", F.col("key")))
+    up = up.otherwise(_draw(draw) < chance)
+    return F.floor("rate") + up.cast("long")
 
 
 def copies(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, ratio: float = MIX_RATIO,
@@ -109,9 +168,11 @@ def copies(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, ratio: fl
     size (words), source_size, target (of its source, see ``source_targets``),
     rate and copies.
 
-    Copies are a rate rounded up or down, so none exceeds ``most``. Of
-    ``ROUNDINGS`` repeatable ways to round, each source takes the one whose
-    total is closest to its target. Null texts have no words; they and empty
+    Copies are a rate rounded up or down, so none exceeds ``most``. The longest
+    documents of a source are rounded one by one. Rates of the others are fitted
+    to what is left of the target. Of ``ROUNDINGS`` repeatable ways to round
+    them, and as many to round all documents alike, the one whose total is
+    closest is taken. Null texts have no words; they and empty
     texts follow the rate of their source. A null source is a source of its
     own. Equal rows are rounded alike. An empty table gives no rows.
     """
@@ -123,16 +184,17 @@ def copies(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, ratio: fl
     tilts = source_tilts(sized, saved(source_targets(totals, weights, ratio, most), "source-targets"), most)
     rated = F.least(F.lit(float(most)), F.col("prior") * F.exp("tilt")).alias("rate")
 
-    tried = (sized.withColumnRenamed("source", "from").join(tilts, _same("from", "source"))
-             .select("source", "target", "size", "key", rated)
-             .groupBy("source", "target").agg(*(F.sum(F.col("size") * _rounded(F.lit(n))).alias(f"t{n}")
-                                                for n in range(ROUNDINGS))))
+    rates = (sized.withColumnRenamed("source", "from").join(tilts, _same("from", "source"))
+             .select("source", "target", "size", "key", rated))
+    rounding = _rounding_plan(rates)
+    tried = (rates.join(rounding, _same("source", "of")).groupBy("source", "target")
+             .agg(*(F.sum(F.col("size") * _copies(F.lit(n))).alias(f"t{n}") for n in range(2 * ROUNDINGS))))
     closest = F.array_min(F.array(*(F.struct(F.abs(F.col(f"t{n}") - F.col("target")).alias("gap"), F.lit(n).alias("draw"))
-                                    for n in range(ROUNDINGS))))
+                                    for n in range(2 * ROUNDINGS))))
     chosen = tried.select(F.col("source").alias("s"), closest["draw"].alias("draw"))
-    plan = saved(tilts.join(chosen, _same("source", "s")).drop("s"), "mixing-plan")
-    return (inner.join(plan, _same("from", "source")).select("document", "size", "source_size", "target", "key", "draw", rated)
-            .select("document", "size", "source_size", "target", "rate", _rounded("draw").alias("copies")))
+    plan = saved(tilts.join(chosen, _same("source", "s")).drop("s").join(rounding, _same("source", "of")).drop("of"), "mixing-plan")
+    return (inner.join(plan, _same("from", "source")).select("document", "size", "source_size", "target", "key", "draw", *rounding.columns[1:], rated)
+            .select("document", "size", "source_size", "target", "rate", _copies(F.col("draw")).alias("copies")))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,6 +54,12 @@ def test_mix_meets_targets(docs):
     assert rows.columns == docs.columns and rows.count() == sum(r.copies for r in found)
 
 
+def test_one_long_document_does_not_miss_the_target(spark):
+    docs = spark.createDataFrame([(i, "w " * (50_000 if i == 0 else 50), "a") for i in range(1001)], "doc_id long, text string, source string")
+    target, taken = copies(docs).agg(F.max("target"), F.sum(F.col("size") * F.col("copies"))).first()
+    assert target == 150_000 and abs(taken - target) <= 50
+
+
 def test_prior_rates_tilt_the_mix(docs):
     weighed = docs.withColumn("liking", F.when(F.col("doc_id") % 2 == 0, 3.0).otherwise(1.0))
     rates = copies(weighed, prior="liking").where("document.source = 'hot'").groupBy("document.liking").agg(F.max("rate"))
