@@ -189,6 +189,7 @@ def copies(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, ratio: fl
     rounding = _rounding_plan(rates)
     tried = (rates.join(rounding, _same("source", "of")).groupBy("source", "target")
              .agg(*(F.sum(F.col("size") * _copies(F.lit(n))).alias(f"t{n}") for n in range(2 * ROUNDINGS))))
+    tried = saved(tried, "roundings")
     closest = F.array_min(F.array(*(F.struct(F.abs(F.col(f"t{n}") - F.col("target")).alias("gap"), F.lit(n).alias("draw"))
                                     for n in range(2 * ROUNDINGS))))
     chosen = tried.select(F.col("source").alias("s"), closest["draw"].alias("draw"))
