@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sparkprep.functions import col_of, keyed_normal
 from sparkprep.operators.clean import row_sum
 from sparkprep.operators.stats import quantiles, sorted_positions, unpivot_values
+from sparkprep.session import stored
 
 
 def row_total(df: DataFrame, cols: Sequence[str], out: str = "total") -> DataFrame:
@@ -113,7 +114,7 @@ def label_encode(df: DataFrame, cols: Sequence[str], order_by: str,
                  suffix: str = "_label") -> DataFrame:
     """Adds ``<col>_label``: 0-based codes in order of first appearance
     (smallest ``order_by``); NULL gets its own code; values compare exactly."""
-    codes = label_codes(df, cols, order_by)
+    codes = stored(label_codes(df, cols, order_by), "label-codes")
     out = df
     for c in cols:
         cc = codes.where(F.col("column_name") == F.lit(c)).select(

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from sparkprep.functions import is_finite
 from sparkprep.operators.stats import _null_safe_join, allow_group_limit, histogram, quantiles
+from sparkprep.session import stored
 
 SAMPLING_RATE_HZ = 12000
 SEGMENT = 4096
@@ -165,8 +166,8 @@ def signal_outlier_share(recordings: DataFrame, k: float = 3.0, method: str = "e
     q = quantiles(finite, "value", {"q1": 0.25, "q3": 0.75}, ["label"], method=method,
                   accuracy=accuracy)
     iqr = F.col("q3") - F.col("q1")
-    q = (q.withColumn("lower", F.col("q1") - F.lit(k) * iqr)
-          .withColumn("upper", F.col("q3") + F.lit(k) * iqr))
+    q = stored(q.withColumn("lower", F.col("q1") - F.lit(k) * iqr)
+               .withColumn("upper", F.col("q3") + F.lit(k) * iqr), "fences")
     j = finite.join(q.select("label", "lower", "upper"), "label")
     counts = j.groupBy("label").agg(
         F.count_if((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")))

@@ -2,10 +2,12 @@
 approximate quantiles, equal-width histograms, box-plot numbers, ranked value
 counts and shares.
 
-None of these gathers a whole group into one task. Exact quantiles and global
-positions come from a range-partitioned sort whose per-partition counts become
-rank offsets; ranked top-k lists use ``row_number() <= k`` so that Spark limits
-each group map-side before the shuffle.
+None of these gathers a whole group into one task. Exact quantiles are selected
+by counting around their sketched positions, without a sort; global positions
+come from a range-partitioned sort whose per-partition counts become rank
+offsets; ranked top-k lists use ``row_number() <= k`` so that Spark limits each
+group map-side before the shuffle. Tables of figures per group are stored before
+rows are joined with them, so that the planner knows whether they are small.
 """
 
 from __future__ import annotations
@@ -15,12 +17,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkprep.session import durable, stored
 
-# Largest small table (in rows) that operators broadcast explicitly.
-BROADCAST_ROW_LIMIT = 200_000
-# Largest group (in values) whose exact quantiles are computed in memory by
-# Spark's percentile aggregate; larger groups go through a distributed sort.
-IN_MEMORY_QUANTILE_LIMIT = 1_000_000
+# Rank error, as a share of a group, of the sketches that bracket its exact quantiles.
+SKETCH_ERROR = 1 / 20_000
 
 
 def allow_group_limit(spark, k: int) -> None:
@@ -61,7 +61,6 @@ def sorted_positions(df: DataFrame, order_by: Sequence[Column], by: Sequence[str
     The order should be total (ties broken) unless tied rows are identical.
     The sorted rows are checkpointed, which also cuts their lineage.
     """
-    from sparkprep.session import durable
     keys = [F.col(b).asc_nulls_first() for b in by] + list(order_by)
     # Both the counts and the rows must see the same partitions, so the
     # sorted rows are written once to the checkpoint folder.
@@ -72,14 +71,10 @@ def sorted_positions(df: DataFrame, order_by: Sequence[Column], by: Sequence[str
                                          F.min("__sp_rid").alias("__sp_first"))
     grp = Window.partitionBy(*[F.col(b) for b in by]) if by else Window.partitionBy()
     before = grp.orderBy("__sp_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = durable(counts
-                      .withColumn("__sp_start", F.coalesce(F.sum("__sp_cnt").over(before), F.lit(0)))
-                      .withColumn(n_col, F.sum("__sp_cnt").over(grp))
-                      .drop("__sp_cnt"))
-    # Broadcast the offsets only below a checked row count; beyond it the
-    # join shuffles both sides on (partition, group).
-    if offsets.count() <= BROADCAST_ROW_LIMIT:
-        offsets = F.broadcast(offsets)
+    offsets = stored(counts
+                     .withColumn("__sp_start", F.coalesce(F.sum("__sp_cnt").over(before), F.lit(0)))
+                     .withColumn(n_col, F.sum("__sp_cnt").over(grp))
+                     .drop("__sp_cnt"), "rank-offsets")
     out = _null_safe_join(s, offsets, ["__sp_pid", *by])
     return (out.withColumn(pos_col, F.col("__sp_start") + F.col("__sp_rid") - F.col("__sp_first"))
             .drop("__sp_pid", "__sp_rid", "__sp_first", "__sp_start"))
@@ -93,14 +88,15 @@ def quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     Returns one row per group with ``n`` (the non-null count) and one column
     per entry of ``probs``. ``method='exact'`` interpolates linearly between
     the two nearest order statistics (position p·(n-1)); ``method='approx'``
-    uses ``percentile_approx`` with the given accuracy, for inputs too large
-    for an exact sort. NaN sorts above every number, as in Spark.
+    uses ``percentile_approx`` with the given accuracy, in a single pass.
+    NaN sorts above every number, as in Spark.
 
-    Exact quantiles of groups up to ``IN_MEMORY_QUANTILE_LIMIT`` values use
-    Spark's percentile aggregate; beyond that, a range-partitioned sort finds
-    the order statistics without holding a group in one task.
+    Exact quantiles take two passes whatever the size of a group. Sketches
+    first give two values that enclose each quantile. Then rows are counted:
+    one by one value between these, and all together elsewhere. Both passes
+    combine rows in each task, so equal values never meet as rows.
     """
-    d = df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    d = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     names = list(probs)
     if method == "approx":
         agg = d.groupBy(*by).agg(
@@ -109,38 +105,46 @@ def quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
         return agg.select(*by, "n", *[F.col("_q")[i].alias(k) for i, k in enumerate(names)])
     if method != "exact":
         raise ValueError(f"unknown quantile method {method!r}")
-    largest = d.groupBy(*by).agg(F.count(F.lit(1)).alias("_c")).agg(F.max("_c")).collect()[0][0]
-    if largest is None:
-        return d.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
-                                  *[F.lit(None).cast("double").alias(k) for k in names])
-    if largest <= IN_MEMORY_QUANTILE_LIMIT:
-        # Every group is small enough for Spark's exact in-memory percentile.
-        agg = d.groupBy(*by).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile("_v", [float(probs[k]) for k in names]).alias("_q"))
-        return agg.select(*by, "n", *[F.col("_q")[i].alias(k) for i, k in enumerate(names)])
-    pos = sorted_positions(d, [F.col("_v").asc()], by)
-    n1 = F.col("_n") - F.lit(1)
-    bounds = {k: (F.lit(float(probs[k])) * n1) for k in names}
-    keep = None
-    for k in names:
-        h = bounds[k]
-        term = (F.col("_pos") == F.floor(h)) | (F.col("_pos") == F.ceil(h))
-        keep = term if keep is None else keep | term
-    picked = pos.where(keep)
-    aggs = [F.max("_n").alias("n")]
-    for k in names:
-        h = bounds[k]
-        aggs.append(F.max(F.when(F.col("_pos") == F.floor(h), F.col("_v"))).alias(f"_lo_{k}"))
-        aggs.append(F.max(F.when(F.col("_pos") == F.ceil(h), F.col("_v"))).alias(f"_hi_{k}"))
-    g = picked.groupBy(*by).agg(*aggs)
+    around = [min(1.0, max(0.0, float(probs[k]) + side * 3 * SKETCH_ERROR)) for k in names for side in (-1, 1)]
+    sketched = d.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(F.nanvl("_v", F.lit(float("inf"))), around, int(1 / SKETCH_ERROR)).alias("_edges"))
+    if by:
+        bounded = _null_safe_join(d, stored(sketched, "quantile-brackets"), by)
+    else:
+        one = sketched.first()
+        edges = F.array(*map(F.lit, one["_edges"] or [None] * len(around))).cast("array<double>")
+        bounded = d.withColumn("n", F.lit(one["n"])).withColumn("_edges", edges)
+    v, edge = F.col("_v"), [F.col("_edges")[i] for i in range(len(around))]
+    inside = F.isnan(v)
+    for low, high in zip(edge[::2], edge[1::2]):
+        inside = inside | v.between(low, high)
+    # values outside count together at the next edge below them, after the edge's own rows
+    place = F.when(inside, v).otherwise(F.greatest(*[F.when(v > e, e) for e in edge]))
+    counts = (bounded.select(*by, "n", "_v", inside.alias("_in"), place.alias("_at")).groupBy(*by, "n", "_in", "_at")
+              .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_low"), F.max("_v").alias("_high")))
+    upto = Window.partitionBy(*by).orderBy(F.col("_at").asc_nulls_first(), F.col("_in").desc())
+    ranked = counts.withColumn("_upto", F.sum("_c").over(upto.rowsBetween(Window.unboundedPreceding, 0)))
+
+    def statistic(position: Column) -> Column:
+        """The value at a position of the sorted group; the ends of a run outside the brackets are known too."""
+        here = (F.col("_upto") > position) & (F.col("_upto") - F.col("_c") <= position)
+        value = (F.when(F.col("_low") == F.col("_high"), F.col("_low"))
+                 .when(F.col("_upto") - F.col("_c") == position, F.col("_low"))
+                 .when(F.col("_upto") - 1 == position, F.col("_high"))
+                 .otherwise(F.raise_error(F.lit("a quantile lies outside its sketched bounds"))))
+        return F.max(F.when(here, value))
+
+    positions = {k: F.lit(float(probs[k])) * (F.col("n") - F.lit(1)) for k in names}
+    aggs = [F.coalesce(F.max("n"), F.lit(0)).alias("n")]
+    for k, h in positions.items():
+        aggs += [statistic(F.floor(h)).alias(f"_lo_{k}"), statistic(F.ceil(h)).alias(f"_hi_{k}")]
     outs = []
-    for k in names:
-        h = F.lit(float(probs[k])) * (F.col("n") - F.lit(1))
+    for k, h in positions.items():
         lo, hi = F.col(f"_lo_{k}"), F.col(f"_hi_{k}")
         interp = (F.ceil(h) - h) * lo + (h - F.floor(h)) * hi
-        outs.append(F.when(F.floor(h) == F.ceil(h), lo).otherwise(interp).alias(k))
-    return g.select(*by, "n", *outs)
+        outs.append(F.when((F.floor(h) == F.ceil(h)) | (lo == hi), lo).otherwise(interp).alias(k))
+    return ranked.groupBy(*by).agg(*aggs).select(*by, "n", *outs)
 
 
 def unpivot_values(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (),
@@ -195,7 +199,7 @@ def histogram(df: DataFrame, value: str, by: Sequence[str], bins: int = 30) -> D
     if not by:
         raise ValueError("histogram needs a group column; add a literal label")
     d = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranges = value_ranges(d, "_v", by)
+    ranges = stored(value_ranges(d, "_v", by), "value-ranges")
     binned = _null_safe_join(d, ranges, list(by)).select(
         *by, bin_index(F.col("_v"), F.col("_lo"), F.col("_hi"), bins).alias("bin"))
     counts = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count"))
@@ -224,7 +228,7 @@ def boxplot_stats(df: DataFrame, value: str, by: Sequence[str], k: float = 1.5,
     d = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     q = quantiles(d, "_v", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by, method=method)
     iqr = F.col("q3") - F.col("q1")
-    q = q.withColumn("_lf", F.col("q1") - F.lit(k) * iqr).withColumn("_uf", F.col("q3") + F.lit(k) * iqr)
+    q = stored(q.withColumn("_lf", F.col("q1") - F.lit(k) * iqr).withColumn("_uf", F.col("q3") + F.lit(k) * iqr), "fences")
     j = _null_safe_join(d, q.select(*by, "_lf", "_uf"), list(by))
     agg = j.groupBy(*by).agg(
         F.min(F.when(F.col("_v") >= F.col("_lf"), F.col("_v"))).alias("_lw"),
@@ -312,27 +316,44 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def pair_density(df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = 30,
-                 by: str | None = None) -> DataFrame:
-    """Joint bin counts of each (x, y) pair over rows where both are
-    non-null; each axis is binned on its own range over those rows. Rows
-    with a zero count are left out. ``by`` splits the counts by a category."""
+                 by: Sequence[str] = (), entity: str | None = None, most_entities: int = 12) -> DataFrame:
+    """Joint bin counts of each (x, y) pair over rows where both are non-null.
+
+    Each data set, a group of ``by``, has its own bins over the range of its
+    counted rows. If it has 1 to ``most_entities`` distinct non-null values of
+    ``entity``, its counts are split by them and rows without one are left out;
+    otherwise ``entity`` is NULL and all rows count. Returns by..., x_col, y_col,
+    entity (if given), x_bin, y_bin and count, without empty cells.
+    """
     from sparkprep.functions import col_of
     entries = [F.struct(F.lit(x).alias("x_col"), F.lit(y).alias("y_col"),
                         col_of(x).cast("double").alias("_x"), col_of(y).cast("double").alias("_y"))
                for x, y in pairs]
-    keep = [col_of(by).alias(by)] if by else []
-    long = df.select(*keep, F.inline(F.array(*entries))).where(
+    split = [entity] if entity else []
+    if entity:
+        # a row for each data set and entity, then for each data set
+        found = df.where(col_of(entity).isNotNull()).groupBy(*by, entity).agg(F.lit(1).alias("_one"))
+        found = found.groupBy(*by).agg((F.count("*") <= most_entities).alias("_split"))
+        if by:
+            df = _null_safe_join(df, stored(found, "entity-counts"), by, "left")
+        else:
+            one = found.first()
+            df = df.withColumn("_split", F.lit(bool(one and one["_split"]) and df.where(col_of(entity).isNotNull()).limit(1).count() > 0))
+        df = df.withColumn("_split", F.coalesce("_split", F.lit(False))).where(~F.col("_split") | col_of(entity).isNotNull())
+        df = df.withColumn(entity, F.when(F.col("_split"), col_of(entity)))
+    long = df.select(*by, *split, F.inline(F.array(*entries))).where(
         F.col("_x").isNotNull() & F.col("_y").isNotNull())
-    keys = ["x_col", "y_col"] + ([by] if by else [])
-    rx = value_ranges(long, "_x", ["x_col", "y_col"]).select(
-        "x_col", "y_col", F.col("_lo").alias("_xlo"), F.col("_hi").alias("_xhi"))
-    ry = value_ranges(long, "_y", ["x_col", "y_col"]).select(
-        "x_col", "y_col", F.col("_lo").alias("_ylo"), F.col("_hi").alias("_yhi"))
-    j = long.join(rx, ["x_col", "y_col"]).join(ry, ["x_col", "y_col"])
-    binned = j.select(*keys,
-                      bin_index(F.col("_x"), F.col("_xlo"), F.col("_xhi"), bins).alias("x_bin"),
-                      bin_index(F.col("_y"), F.col("_ylo"), F.col("_yhi"), bins).alias("y_bin"))
-    return binned.groupBy(*keys, "x_bin", "y_bin").agg(F.count(F.lit(1)).cast("long").alias("count"))
+    keys = [*by, "x_col", "y_col"]
+    limits = [f(c).alias(n) for c, low, high in (("_x", "_xlo", "_xhi"), ("_y", "_ylo", "_yhi")) for f, n in ((F.min, low), (F.max, high))]
+    ranges = stored(long.groupBy(*keys).agg(*limits), "pair-ranges")
+
+    def binned(v: str, low: str, high: str) -> Column:
+        half = F.when(F.col(low) == F.col(high), F.lit(0.5)).otherwise(F.lit(0.0))
+        return bin_index(F.col(v), F.col(low) - half, F.col(high) + half, bins)
+
+    cells = _null_safe_join(long, ranges, keys).select(
+        *keys, *split, binned("_x", "_xlo", "_xhi").alias("x_bin"), binned("_y", "_ylo", "_yhi").alias("y_bin"))
+    return cells.groupBy(*keys, *split, "x_bin", "y_bin").agg(F.count(F.lit(1)).cast("long").alias("count"))
 
 
 def crosstab(df: DataFrame, row: str, col: str, levels: Sequence[str]) -> DataFrame:

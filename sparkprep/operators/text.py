@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkprep.functions import col_of
-from sparkprep.operators.stats import BROADCAST_ROW_LIMIT, allow_group_limit
-from sparkprep.session import durable
+from sparkprep.operators.stats import allow_group_limit
+from sparkprep.session import durable, stored
 
 # A token: a maximal run of Unicode letters, digits and '_' of length >= 2.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -285,20 +285,16 @@ def _score_pairs(cand: DataFrame, groups: DataFrame, reps: DataFrame) -> DataFra
     """Exact dot products of candidate pairs (_a, _b) of vector ids.
 
     With few distinct terms, each vector becomes a dense array and the dot
-    product a generated sum of products, which Spark compiles; vectors are
-    broadcast only below a checked row count. Otherwise the pairs are
-    scored by joining term weights on both sides.
+    product a generated sum of products. Otherwise the pairs are scored by joining term weights on both sides.
     """
     terms = sorted(r[0] for r in reps.select("term").distinct().limit(DENSE_TERMS_LIMIT + 1).collect())
     if len(terms) <= DENSE_TERMS_LIMIT:
         names = F.array(*[F.lit(t) for t in terms])
         dense = groups.select("_gid", F.transform(
             names, lambda t: F.coalesce(F.element_at(F.map_from_entries("_vec"), t), F.lit(0.0))).alias("_d"))
-        small = dense.count() <= BROADCAST_ROW_LIMIT
+        dense = stored(dense, "dense-vectors")
         da = dense.select(F.col("_gid").alias("_a"), F.col("_d").alias("_da"))
         db = dense.select(F.col("_gid").alias("_b"), F.col("_d").alias("_db"))
-        if small:
-            da, db = F.broadcast(da), F.broadcast(db)
         dot = _balanced_sum([F.col("_da")[i] * F.col("_db")[i] for i in range(len(terms))])
         return cand.join(da, "_a").join(db, "_b").select("_a", "_b", dot.alias("cosine"))
     va = reps.select(F.col("_gid").alias("_a"), "term", F.col("weight").alias("_wa"))
@@ -311,10 +307,10 @@ def matrix_sparsity(m: TermMatrix) -> DataFrame:
     """Missing, zero and non-zero cells of the matrix with shares; missing
     cells count as non-zero, as in a dense count of non-zeros."""
     n_docs = m.docs.count()
-    stored = m.counts.join(m.docs, m.doc_col, "left_semi").count()
+    filled = m.counts.join(m.docs, m.doc_col, "left_semi").count()
     missing = m.missing.count()
     total = n_docs * m.n_terms
-    zero = total - stored - missing
+    zero = total - filled - missing
     row = (total, missing, zero, total - zero,
            zero / total if total else None, (total - zero) / total if total else None)
     return m.docs.sparkSession.createDataFrame(
@@ -322,7 +318,7 @@ def matrix_sparsity(m: TermMatrix) -> DataFrame:
                "zero_share double, nonzero_share double")
 
 
-__all__ = ["BROADCAST_ROW_LIMIT", "TOKEN_PATTERN", "TermMatrix", "term_matrix", "reconstruct_text",
+__all__ = ["TOKEN_PATTERN", "TermMatrix", "term_matrix", "reconstruct_text",
            "document_lengths", "class_term_totals", "top_terms", "frequent_terms",
            "vocabulary_overlap", "class_term_means", "tokenize", "tfidf_vocabulary",
            "tfidf_weights", "top_mean_weights", "cosine_search", "near_duplicate_pairs",

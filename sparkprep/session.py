@@ -70,3 +70,14 @@ def durable(df):
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def stored(df, name: str):
+    """The rows written to the shared folder as Parquet and read back.
+
+    Later steps start from files, which survive lost executors and whose size
+    the planner knows: it broadcasts such a table in a join only if it is small.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -104,35 +104,43 @@ def read_image_files(spark: SparkSession, folder: str, glob: str = "*.bmp",
     return df.select(*cols)
 
 
-SIGNAL_ROWS_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()), T.StructField("variable", T.StringType()),
-    T.StructField("sample_idx", T.LongType()), T.StructField("value", T.DoubleType()),
-    T.StructField("error", T.StringType()),
-])
+# Samples of one record batch at most.
+BATCH_SAMPLES = 1_000_000
 
 
 def _decode_signal_batches(batches, channel: str):
-    """Sample rows of one file at a time, or a row with the reason why it gives none."""
+    """Sample rows of one file at a time, or a row with the reason why it gives none.
+
+    Arrow batches keep NaN apart from NULL.
+    """
     import struct
 
-    import pandas as pd
+    import numpy as np
+    import pyarrow as pa
 
     from sparkprep.functions.matfile import choose_channel, read_variables
 
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
+    def rows(path, chosen, first, values, error):
+        n = len(values)
+        return pa.record_batch({
+            "path": pa.array([path] * n, pa.string()), "variable": pa.array([chosen] * n, pa.string()),
+            "sample_idx": pa.array([None] if error else np.arange(first, first + n), pa.int64()),
+            "value": pa.array(values, pa.float64()), "error": pa.array([error] * n, pa.string())})
+
+    for batch in batches:
+        for path, content in zip(batch.column(0), batch.column(1)):
             chosen, values, error = None, None, "the signal is not a real numeric array"
             try:
-                variables = read_variables(bytes(content))
+                variables = read_variables(content.as_py() or b"")
                 chosen = choose_channel([n for n, _ in variables], channel)
                 values = next((v for n, v in variables if n == chosen), None)
             except (ValueError, struct.error, IndexError) as exc:
                 error = str(exc) or type(exc).__name__
             if values is None:
-                yield pd.DataFrame({"path": [path], "variable": [None], "sample_idx": [None], "value": [None], "error": [error]})
+                yield rows(path.as_py(), None, None, [None], error)
             else:
-                yield pd.DataFrame({"path": path, "variable": chosen, "sample_idx": range(len(values)), "value": values,
-                                    "error": None})
+                for first in range(0, len(values), BATCH_SAMPLES):
+                    yield rows(path.as_py(), chosen, first, values[first:first + BATCH_SAMPLES], None)
 
 
 def decoded_signals(files: DataFrame, channel: str = "DE_time") -> DataFrame:
@@ -145,7 +153,8 @@ def decoded_signals(files: DataFrame, channel: str = "DE_time") -> DataFrame:
     """
     from sparkprep.operators.signals import parse_recording_names
 
-    rows = files.select("path", "content").mapInPandas(lambda it: _decode_signal_batches(it, channel), SIGNAL_ROWS_SCHEMA)
+    rows = files.select("path", "content").mapInArrow(
+        lambda it: _decode_signal_batches(it, channel), "path string, variable string, sample_idx long, value double, error string")
     named = rows.withColumn("file_name", F.substring_index(F.col("path"), "/", -1)).withColumn("variables", F.array())
     return parse_recording_names(named).select("path", "recording_id", "label", "load", "variable", "sample_idx", "value", "error")
 

@@ -112,20 +112,32 @@ def test_correlation_with_constant_is_null(spark):
     assert got[("a", "b")] is None and got[("a", "a")] == 1.0 and got[("b", "b")] is None
 
 
-@pytest.mark.parametrize("limit", [None, 0])
-def test_exact_quantiles_match_numpy_in_memory_and_sorted(spark, monkeypatch, limit):
-    if limit is not None:
-        monkeypatch.setattr(stats, "IN_MEMORY_QUANTILE_LIMIT", limit)
+@pytest.mark.parametrize("error", [1 / 20_000, 1 / 50])
+def test_exact_quantiles_match_numpy(spark, monkeypatch, error):
+    monkeypatch.setattr(stats, "SKETCH_ERROR", error)
     rng = np.random.default_rng(7)
-    v = np.round(rng.normal(size=3000), 2)
-    g = rng.integers(0, 3, size=3000)
-    df = spark.createDataFrame(pd.DataFrame({"g": g, "v": v})).repartition(5)
-    got = stats.quantiles(df, "v", {"a": 0.25, "b": 0.5, "c": 0.7}, ["g"]).collect()
-    for r in got:
-        x = v[g == r.g]
+    v = np.round(rng.normal(size=6000), 2)
+    g = rng.integers(0, 5, size=6000)
+    v[g == 1] = np.where(rng.random((g == 1).sum()) < 0.9, 3.25, v[g == 1])  # nine in ten values equal
+    v[g == 2] = np.exp(v[g == 2] * 300)  # from tiny to huge
+    v[(g == 3) & (v > 0)] = np.inf
+    v[g == 4] = 1.0
+    df = spark.createDataFrame(zip(g.tolist(), v.tolist()), "g int, v double").repartition(5)
+    probs = {"least": 0.0, "a": 0.25, "b": 0.5, "c": 0.7, "d": 0.999, "most": 1.0}
+    for r in stats.quantiles(df, "v", probs, ["g"]).collect() + stats.quantiles(df.where("g = 1"), "v", probs).collect():
+        x = np.sort(v[g == r["g"]] if "g" in r else v[g == 1])
         assert r.n == len(x)
-        for name, p in (("a", 0.25), ("b", 0.5), ("c", 0.7)):
-            assert math.isclose(r[name], np.quantile(x, p), rel_tol=1e-12, abs_tol=1e-12)
+        for name, p in probs.items():
+            lo, hi = x[math.floor(p * (len(x) - 1))], x[math.ceil(p * (len(x) - 1))]
+            assert lo <= r[name] <= hi and (not np.isfinite(hi) or math.isclose(r[name], np.quantile(x, p), rel_tol=1e-12))
+
+
+def test_quantiles_of_nan_and_nothing(spark):
+    df = spark.createDataFrame([(1, 1.0), (1, float("nan")), (1, float("nan")), (2, None), (None, 4.0)], "g int, v double")
+    got = {r.g: r for r in stats.quantiles(df, "v", {"low": 0.0, "mid": 0.5}, ["g"]).collect()}
+    assert set(got) == {1, None}
+    assert got[1].low == 1.0 and math.isnan(got[1].mid) and got[None].mid == 4.0
+    assert stats.quantiles(df.where("g = 2"), "v", {"mid": 0.5}).first().asDict() == {"n": 0, "mid": None}
 
 
 def test_sorted_positions_are_a_permutation(spark):
@@ -342,6 +354,14 @@ def test_read_signal_files_decodes_mat(spark, scratch):
     assert len(broken) == 1 and broken[0].error and broken[0].value is None
 
 
+def test_decoded_samples_keep_nan_and_infinity(spark):
+    values = [1.0, np.nan, np.inf, -np.inf]
+    content = mat_file([("X1_DE_time", np.array(values).reshape(-1, 1))], compress=True)
+    files = spark.createDataFrame([("a/IR014_1.mat", bytearray(content))], "path string, content binary")
+    found = [r.value for r in files_io.decoded_signals(files).orderBy("sample_idx").collect()]
+    assert found[0] == 1.0 and found[1] is not None and math.isnan(found[1]) and found[2:] == values[2:]
+
+
 def canon(df):
     """Rows of a DataFrame in a fixed order; NULL sorts first."""
     return sorted((tuple(r) for r in df.collect()),
