@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkprep.functions import col_of, parses_as_number
-
-# Tokens read as missing values in CSV input.
-NA_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "n/a", "#N/A", "-NaN", "-nan"]
+from sparkprep.sources.csv_files import MISSING
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -57,7 +55,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
         return reader.schema(schema).csv(path)
     raw = reader.option("inferSchema", False).csv(path)
     cols = raw.columns
-    cleaned = raw.select(*[F.when(F.trim(col_of(c)).isin(NA_TOKENS), F.lit(None))
+    cleaned = raw.select(*[F.when(col_of(c).isin(MISSING), F.lit(None))
                            .otherwise(col_of(c)).alias(c) for c in cols])
     aggs = []
     for i, c in enumerate(cols):
