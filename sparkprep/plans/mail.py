@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.operators import text as X
-from sparkprep.operators import stats
-from sparkprep.session import durable, run_folder
+from sparkprep.operators import spam, stats
+from sparkprep.operators.similar_texts import similar_texts
+from sparkprep.session import durable, run_folder, stored
 from sparkprep.sources import files
-from sparkprep.sources.tables import read_mail_matrix, read_mail_queries
+from sparkprep.sources.tables import read_mail_matrix, read_mail_queries, read_table
 
 DOC = "email_no"
 LABEL = "prediction"
@@ -188,6 +189,28 @@ def mail_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
         "email_a", "email_b", "cosine", F.col("_la").eqNullSafe(F.col("_lb")).alias("same_label"))
 
 
+def mail_near_duplicates_minhash(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of messages of which four fifths of the words are the same, copies folded into one message.
+
+    Which mail is a copy of which message is written to a run folder.
+    """
+    pairs, copies = similar_texts(read_table(spark, tables, "mail_bodies"), "mail_id", "body", 0.8)
+    copies.select(F.col("id").alias("mail_id"), "message").write.parquet(f"{run_folder(spark, 'mail-copies')}/copies")
+    return pairs.withColumnsRenamed({"a": "mail_a", "b": "mail_b"}).select("mail_a", "mail_b", "copies_a", "copies_b", "similarity")
+
+
+def mail_spam_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """A spam score for each labelled mail, by a model of all other mails.
+
+    The model of all mails is written to a run folder as the log odds of each term.
+    """
+    m = matrix(spark, tables)
+    counts, docs = stored(m.counts, "term-counts"), stored(m.docs, "labelled-mails")
+    model = spam.fit(counts, docs, DOC, m.n_terms)
+    spam.term_log_odds(model).coalesce(1).write.parquet(f"{run_folder(spark, 'spam-model')}/terms")
+    return spam.scored(spam.left_out_scores(model, counts, docs, DOC), DOC)
+
+
 def report_row(spark: SparkSession, tables: str) -> DataFrame:
     m, vocab, _ = fitted(spark, tables)
     n_docs = m.docs.count()
