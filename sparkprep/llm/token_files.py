@@ -12,7 +12,9 @@ in ids as 64-bit integers, and the packed ids.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,10 @@ TOKENIZER = "word_bpe_49k.json"
 #: Documents and text bytes of a block, at most; one longer document is a block of its own.
 BLOCK_DOCUMENTS = 4096
 BLOCK_BYTES = 8_000_000
-#: Words whose ids a task keeps at hand, besides those of the block in work.
+#: Words whose ids a worker keeps at hand, besides those of the block in work.
 MOST_KNOWN_WORDS = 1_000_000
+#: Ids that are packed or unpacked at once; a multiple of eight, which fill whole bytes at any width.
+IDS_AT_ONCE = 1 << 20
 
 
 def bits_for(vocabulary: int) -> int:
@@ -40,8 +44,11 @@ def bits_for(vocabulary: int) -> int:
 
 def packed(ids: np.ndarray, bits: int) -> bytes:
     """Ids as consecutive numbers of ``bits`` bits, lowest bit first."""
-    spread = (ids.astype(np.uint32)[:, None] >> np.arange(bits, dtype=np.uint32)) & 1
-    return np.packbits(spread.astype(np.uint8), bitorder="little").tobytes()
+    places, out = np.arange(bits, dtype=np.uint32), []
+    for start in range(0, len(ids), IDS_AT_ONCE):
+        spread = (ids[start:start + IDS_AT_ONCE].astype(np.uint32)[:, None] >> places) & 1
+        out.append(np.packbits(spread.astype(np.uint8), bitorder="little").tobytes())
+    return b"".join(out)
 
 
 def unpacked(data: bytes, bits: int, start: int, stop: int) -> np.ndarray:
@@ -74,46 +81,75 @@ class Block:
     def document(self, n: int) -> np.ndarray:
         return unpacked(self.data, self.bits, int(self.offsets[n]), int(self.offsets[n + 1]))
 
+    def crc32(self, n: int) -> int:
+        """The checksum of a document's ids as 32-bit numbers."""
+        crc, end = 0, int(self.offsets[n + 1])
+        for start in range(int(self.offsets[n]), end, IDS_AT_ONCE):
+            crc = zlib.crc32(unpacked(self.data, self.bits, start, min(end, start + IDS_AT_ONCE)).astype("<u4").tobytes(), crc)
+        return crc
 
-def _encoder(path: str, end_id: int):
-    """Turns texts into ids, encoding each distinct word once.
 
-    That gives the ids of whole texts because the tokenizer drops white space
-    and never joins across it. New words are encoded in lines of many words
-    and told apart by their offsets.
+_MARK = rb"[!-/:-@\[-`{-~]"
+#: A word as marks, a core between an ASCII letter or digit and another, and marks.
+_PARTS = re.compile(rb"((?:" + _MARK + rb"*(?!')" + _MARK + rb")?)([A-Za-z0-9](?:.*[A-Za-z0-9])?)(" + _MARK + rb"*)", re.DOTALL)
+
+
+class Encoder:
+    """Turns texts into ids, encoding each distinct word core once.
+
+    That gives the ids of whole texts because the tokenizer drops white space,
+    lower-cases, and never joins letters or digits with marks across a core's
+    ends; only an apostrophe before a core can belong to it. New cores are encoded
+    in lines of many and told apart by their offsets.
     """
-    from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_file(path)
-    end = np.array([end_id], np.uint32).tobytes()
-    known: dict[bytes, bytes] = {}
-
-    def learn(words: list[str]) -> None:
-        encoding = tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(encoding.ids, np.uint32)
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_file(path)
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {b"": b""}
+
+    def _learn(self, parts: list[str]) -> None:
+        encoding = self.tokenizer.encode(" ".join(parts), add_special_tokens=False)
         begins = np.array([a for a, _ in encoding.offsets], np.int64)
-        words_end = np.cumsum([len(w) + 1 for w in words])
-        cuts = np.searchsorted(begins, words_end).tolist()
-        data, start = ids.tobytes(), 0
-        for word, stop in zip(words, cuts):
-            known[word.encode()] = data[4 * start:4 * stop]
+        cuts = np.searchsorted(begins, np.cumsum([len(w) + 1 for w in parts])).tolist()
+        data, start = np.array(encoding.ids, np.uint32).tobytes(), 0
+        for part, stop in zip(parts, cuts):
+            self.parts[part.encode()] = data[4 * start:4 * stop]
             start = stop
 
-    def encode(texts: list[bytes]) -> list[np.ndarray]:
-        if len(known) > MOST_KNOWN_WORDS:
-            known.clear()
-        split = [t.split() for t in texts]
-        new = [w.decode() for w in set().union(*split) - known.keys()]
+    def _add(self, words: set[bytes]) -> None:
+        split = []
+        for word in words:
+            found = None if b"<|" in word else _PARTS.fullmatch(word)  # special tokens hold marks and letters
+            split.append((word, (found[1], found[2].lower(), found[3]) if found else (word,)))
+        new = [p.decode() for p in {p for _, parts in split for p in parts} - self.parts.keys()]
         for start in range(0, len(new), 1000):
-            learn(new[start:start + 1000])
-        return [np.frombuffer(b"".join([*map(known.__getitem__, words), end]), np.uint32) for words in split]
+            self._learn(new[start:start + 1000])
+        ids = self.parts.__getitem__
+        self.words.update((word, b"".join(map(ids, parts))) for word, parts in split)
+
+    def encode(self, texts: list[bytes], end_id: int) -> list[np.ndarray]:
+        for known in (self.words, self.parts):
+            while len(known) > MOST_KNOWN_WORDS:
+                known.popitem()  # the last learned are the rarest
+        split = [t.split() for t in texts]
+        self._add(set().union(*split) - self.words.keys())
+        end, ids = np.array([end_id], np.uint32).tobytes(), self.words.__getitem__
+        return [np.frombuffer(b"".join([*map(ids, words), end]), np.uint32) for words in split]
+
 
-    return encode, bits_for(max(tokenizer.get_vocab_size(), end_id + 1))
+@cache
+def encoder(path: str) -> Encoder:
+    """The encoder of a worker process. Spark reuses workers, so later tasks know the words of earlier ones."""
+    return Encoder(path)
 
 
 def _write_blocks(path: str, end_id: int):
     def write(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode, bits = _encoder(path, end_id)
+        known = encoder(path)
+        bits = bits_for(max(known.tokenizer.get_vocab_size(), end_id + 1))
         part, n = TaskContext.get().partitionId(), 0
         for batch in batches:
             texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
@@ -124,7 +160,7 @@ def _write_blocks(path: str, end_id: int):
                                                                and size + len(texts[stop]) <= BLOCK_BYTES)):
                     size += len(texts[stop])
                     stop += 1
-                documents = encode(texts[start:stop])
+                documents = known.encode(texts[start:stop], end_id)
                 ids = batch.column(0).slice(start, stop - start).to_pylist()
                 yield pa.record_batch({
                     "part": pa.array([part], pa.int32()), "n": pa.array([n], pa.int32()),
@@ -139,7 +175,7 @@ def _read_blocks(batches):
     for batch in batches:
         for doc_ids, start, data in zip(*(batch.column(n).to_pylist() for n in range(3))):
             block = Block(data)
-            crcs = [zlib.crc32(block.document(n).astype("<u4").tobytes()) for n in range(len(block))]
+            crcs = [block.crc32(n) for n in range(len(block))]
             yield pa.record_batch({
                 "doc_id": pa.array(doc_ids, pa.int64()), "start": pa.array(block.offsets[:-1] + start, pa.int64()),
                 "n_tokens": pa.array(np.diff(block.offsets), pa.int64()), "ids_crc32": pa.array(crcs, pa.int64())})

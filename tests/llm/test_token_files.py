@@ -9,8 +9,10 @@ from sparkprep.llm.token_files import Block, bits_for, encoded_block, read_token
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+@pytest.mark.parametrize("at_once", [1 << 20, 16])
 @pytest.mark.parametrize("vocabulary", [1, 2, 3, 256, 257, 49408, 65536, 65537, 2**31])
-def test_blocks_round_trip_at_every_width(vocabulary):
+def test_blocks_round_trip_at_every_width(monkeypatch, vocabulary, at_once):
+    monkeypatch.setattr("sparkprep.llm.token_files.IDS_AT_ONCE", at_once)
     rng = np.random.default_rng(vocabulary)
     documents = [rng.integers(0, vocabulary, n).astype(np.uint32) for n in (0, 1, 7, 8, 100, 0, 33)]
     data = encoded_block(documents, bits_for(vocabulary))
@@ -18,6 +20,7 @@ def test_blocks_round_trip_at_every_width(vocabulary):
     assert len(block) == len(documents)
     for n in (6, 0, 3, 1, 5, 2, 4):
         assert np.array_equal(block.document(n), documents[n])
+        assert block.crc32(n) == zlib.crc32(documents[n].astype("<u4").tobytes())
     assert len(data) <= 12 + 8 * (len(documents) + 1) + sum(map(len, documents)) * bits_for(vocabulary) / 8 + 1
 
 
@@ -26,6 +29,21 @@ def test_other_bytes_are_refused():
         Block(b"PAR1" + bytes(20))
 
 
+def test_words_are_encoded_as_in_whole_texts(monkeypatch):
+    from sparkprep.llm import token_files
+    known = token_files.Encoder(TOKENIZER)
+    rng = np.random.default_rng(6)
+    letters = ["a", "s", "T", "re", "ll", "'", "'", ",", '"', "(", "-", "9", "É", "e\u0301", "ß", "漢", "<|endoftext|>", "<|", "|>", "_", "Word", "\u0301", "İ", "Σ"]
+    texts = [" ".join("".join(rng.choice(letters, rng.integers(1, 7))) for _ in range(40)) for _ in range(300)]
+    texts += ["'sam \"'sam don't, it's' 'tis ('re) rock'n'roll' '' ' a' 'a' s's"]
+    for most in (1_000_000, 10):
+        monkeypatch.setattr(token_files, "MOST_KNOWN_WORDS", most)
+        for start in range(0, len(texts), 50):
+            found = known.encode([t.encode() for t in texts[start:start + 50]], 2)
+            expected = [known.tokenizer.encode(t, add_special_tokens=False).ids + [2] for t in texts[start:start + 50]]
+            assert [f.tolist() for f in found] == expected
+
+
 def test_files_hold_what_the_tokenizer_gives(spark, scratch):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(TOKENIZER)
