@@ -32,7 +32,7 @@ TOKENIZER = "word_bpe_49k.json"
 BLOCK_DOCUMENTS = 4096
 BLOCK_BYTES = 8_000_000
 #: Words whose ids a worker keeps at hand, besides those of the block in work.
-MOST_KNOWN_WORDS = 1_000_000
+MOST_KNOWN_WORDS = 600_000
 #: Ids that are packed or unpacked at once; a multiple of eight, which fill whole bytes at any width.
 IDS_AT_ONCE = 1 << 20
 
@@ -44,6 +44,8 @@ def bits_for(vocabulary: int) -> int:
 
 def packed(ids: np.ndarray, bits: int) -> bytes:
     """Ids as consecutive numbers of ``bits`` bits, lowest bit first."""
+    if bits in (8, 16, 32):  # whole bytes are stored as they are
+        return ids.astype(f"<u{bits // 8}").tobytes()
     places, out = np.arange(bits, dtype=np.uint32), []
     for start in range(0, len(ids), IDS_AT_ONCE):
         spread = (ids[start:start + IDS_AT_ONCE].astype(np.uint32)[:, None] >> places) & 1
@@ -53,6 +55,8 @@ def packed(ids: np.ndarray, bits: int) -> bytes:
 
 def unpacked(data: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     """The ids from ``start`` to ``stop``, of which only their own bytes are read."""
+    if bits in (8, 16, 32):
+        return np.frombuffer(data, f"<u{bits // 8}", stop - start, start * bits // 8).astype(np.uint32)
     first = start * bits // 8
     part = np.frombuffer(data, np.uint8, -(-stop * bits // 8) - first, first)
     spread = np.unpackbits(part, bitorder="little")[start * bits - first * 8:][:(stop - start) * bits]
@@ -118,23 +122,27 @@ class Encoder:
             self.parts[part.encode()] = data[4 * start:4 * stop]
             start = stop
 
-    def _add(self, words: set[bytes]) -> None:
-        split = []
+    def _add(self, words: list[bytes]) -> None:
+        heads, cores, tails = [], [], []
         for word in words:
             found = None if b"<|" in word else _PARTS.fullmatch(word)  # special tokens hold marks and letters
-            split.append((word, (found[1], found[2].lower(), found[3]) if found else (word,)))
-        new = [p.decode() for p in {p for _, parts in split for p in parts} - self.parts.keys()]
+            head, core, tail = found.groups() if found else (b"", word, b"")
+            heads.append(head)
+            cores.append(core)
+            tails.append(tail)
+        new = [p.decode() for p in set(cores).union(heads, tails) - self.parts.keys()]
         for start in range(0, len(new), 1000):
             self._learn(new[start:start + 1000])
         ids = self.parts.__getitem__
-        self.words.update((word, b"".join(map(ids, parts))) for word, parts in split)
+        self.words.update(zip(words, [a + b + c for a, b, c in zip(map(ids, heads), map(ids, cores), map(ids, tails))]))
 
     def encode(self, texts: list[bytes], end_id: int) -> list[np.ndarray]:
         for known in (self.words, self.parts):
             while len(known) > MOST_KNOWN_WORDS:
                 known.popitem()  # the last learned are the rarest
-        split = [t.split() for t in texts]
-        self._add(set().union(*split) - self.words.keys())
+        # the tokenizer lower-cases all but special tokens, which start with these marks
+        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        self._add(list(set().union(*split) - self.words.keys()))
         end, ids = np.array([end_id], np.uint32).tobytes(), self.words.__getitem__
         return [np.frombuffer(b"".join([*map(ids, words), end]), np.uint32) for words in split]
 

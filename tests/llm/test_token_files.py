@@ -10,7 +10,7 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 @pytest.mark.parametrize("at_once", [1 << 20, 16])
-@pytest.mark.parametrize("vocabulary", [1, 2, 3, 256, 257, 49408, 65536, 65537, 2**31])
+@pytest.mark.parametrize("vocabulary", [1, 2, 3, 256, 257, 20000, 49408, 65536, 65537, 2**31])
 def test_blocks_round_trip_at_every_width(monkeypatch, vocabulary, at_once):
     monkeypatch.setattr("sparkprep.llm.token_files.IDS_AT_ONCE", at_once)
     rng = np.random.default_rng(vocabulary)
