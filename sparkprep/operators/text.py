@@ -29,7 +29,7 @@ class TermMatrix:
     docs: DataFrame       # doc, label                  (every document)
     terms: DataFrame      # term, term_pos              (every term column)
     missing: DataFrame    # doc, term, term_pos         (NULL cells)
-    quarantined: DataFrame  # doc ids whose rows conflict
+    quarantined: DataFrame  # doc, label, counts     (all rows of documents whose rows conflict)
     doc_col: str
     n_terms: int
 
@@ -43,16 +43,17 @@ def term_matrix(wide: DataFrame, doc_col: str, label_col: str) -> TermMatrix:
     """
     term_cols = [c for c in wide.columns if c not in (doc_col, label_col)]
     spark = wide.sparkSession
-    # One array per row keeps equality tests and shuffles narrow, however
-    # many term columns there are. The wide scan runs once: the narrow rows
-    # are written to the checkpoint folder and every output reads them.
-    compact = durable(wide.select(col_of(doc_col).alias(doc_col), col_of(label_col).alias("_label"),
-                                  F.array(*[col_of(c).cast("long") for c in term_cols]).alias("_v")))
-    distinct = compact.distinct()
-    per_doc = distinct.groupBy(doc_col).agg(F.count(F.lit(1)).alias("_rows"))
-    good = per_doc.where(F.col("_rows") == 1).select(doc_col)
-    quarantined = per_doc.where(F.col("_rows") > 1).select(doc_col)
-    rows = distinct.join(good, doc_col, "left_semi")
+    # One array per row keeps comparisons and shuffles narrow, however many
+    # term columns there are. The wide scan runs once: each document's least and
+    # greatest rows are stored, and they are equal unless its rows conflict.
+    narrow = wide.select(col_of(doc_col).alias(doc_col), F.struct(
+        col_of(label_col).alias("_label"), F.array(*[col_of(c).cast("long") for c in term_cols]).alias("_v")).alias("_row"))
+    spans = stored(narrow.groupBy(doc_col).agg(F.min("_row").alias("_row"), F.max("_row").alias("_last")), "documents")
+    alike = F.col("_row").eqNullSafe(F.col("_last"))
+    conflicting = spans.where(~alike).select(doc_col)
+    quarantined = narrow.join(conflicting, doc_col, "left_semi").select(
+        doc_col, F.col("_row._label").alias("label"), F.col("_row._v").alias("counts"))
+    rows = spans.where(alike).select(doc_col, "_row.*")
     names = F.array(*[F.lit(c) for c in term_cols])
     cells = rows.select(doc_col, F.posexplode("_v").alias("term_pos", "count"))
     cells = cells.withColumn("term", F.element_at(names, F.col("term_pos") + 1)) \

@@ -30,7 +30,7 @@ def matrix(spark: SparkSession, tables: str) -> X.TermMatrix:
 
 
 def mail_matrix_ingest(spark: SparkSession, tables: str) -> DataFrame:
-    """Writes documents, terms, missing cells, quarantined ids and the
+    """Writes documents, terms, missing cells, conflicting rows and the
     non-zero term counts to a run folder; returns the written counts."""
     out = run_folder(spark, "mail-ingest")
     m = matrix(spark, tables)

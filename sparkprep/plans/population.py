@@ -9,13 +9,13 @@ columns are categories.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.operators import clean, features, profile, sampling, stats
-from sparkprep.session import durable, run_folder
+from sparkprep.session import run_folder, stored
 from sparkprep.sources import files
 from sparkprep.sources.tables import POPULATION_SCHEMA, read_population, read_table
 
@@ -258,95 +258,101 @@ def one_hot(spark: SparkSession, tables: str) -> DataFrame:
 # --- the prepared table and its report ---------------------------------------
 
 
+PREPARED_COLUMNS = ["row_id", "country", "continent", "income_group", "year", *MEASURES, "notes",
+                    "total_population", "population_band", "dominant_age_group",
+                    "pop_0_14_noisy", "pop_15_64_noisy", "pop_0_14_band", "demographic_profile"]
+
+
 @dataclass
 class Prepared:
-    """The prepared table with the figures each stage leaves for the report."""
+    """The written prepared table, the figures of each stage, and the roles of the raw columns."""
     table: DataFrame
-    clipped: DataFrame
-    raw_rows: int = 0
-    raw_columns: int = 0
-    duplicates_removed: int = 0
-    numeric_columns: list[str] = field(default_factory=list)
-    categorical_columns: list[str] = field(default_factory=list)
+    stages: DataFrame  # position, stage, rows, columns, null_cells
+    numeric_columns: list[str]
+    categorical_columns: list[str]
+
+
+def null_counts(df: DataFrame) -> dict[str, int]:
+    """NULL cells of each column, and the rows under an empty name, in one pass."""
+    counts = df.agg(F.count("*"), *[F.count_if(F.col(c).isNull()) for c in df.columns]).first()
+    return dict(zip(["", *df.columns], counts))
 
 
-def prepare(df_raw: DataFrame) -> Prepared:
+def prepare(df_raw: DataFrame, out: str) -> Prepared:
     """Parse numbers, derive total, band and dominant group, fill gaps,
     drop repeated lines, clip outliers, add noisy copies, band the young
     population and combine the categories, in that order.
 
-    The deduplicated table is checkpointed: every later statistic reads it
-    instead of re-running the parse and the shuffle.
+    Writes the raw profile, the prepared table and the figures of every stage
+    to the folder ``out``. The deduplicated table is stored on the way: later
+    statistics read it instead of parsing and shuffling again.
     """
-    df = clean.coerce_numeric(df_raw, exclude=[LINE])
-    numeric_cols = sorted(profile.numeric_columns(df, [LINE]))
-    categorical_cols = sorted(profile.categorical_columns(df, [LINE]))
-    df = with_total_band(df)
-    df = features.dominant_column(df, AGE_GROUPS, "dominant_age_group")
-    df = clean.impute_median(df, MEASURES)
-    df = clean.impute_mode(df, CATEGORIES)
-    deduped = durable(clean.drop_duplicate_rows(df, LINE))
-    counts = df_raw.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
-    kept = deduped.count()
-    clipped = clean.winsorize(deduped, MEASURES)
+    spark = df_raw.sparkSession
+    profile.basic_info(df_raw, no_role=[LINE]).coalesce(1).write.parquet(f"{out}/raw_profile")
+    parsed = clean.coerce_numeric(df_raw, exclude=[LINE])
+    derived = features.dominant_column(with_total_band(parsed), AGE_GROUPS, "dominant_age_group")
+    filled = clean.impute_mode(clean.impute_median(derived, MEASURES), CATEGORIES)
+    clipped = clean.winsorize(stored(clean.drop_duplicate_rows(filled, LINE), "deduplicated"), MEASURES)
     noisy = features.add_noise(clipped, NOISE_COLUMNS, key=LINE)
     banded = features.quantile_bands(noisy, "pop_0_14", YOUNG_BANDS, YOUNG_BANDS_FALLBACK,
                                      "pop_0_14_band")
     final = features.combine_categories(banded, "population_band", "dominant_age_group",
                                         "demographic_profile", PROFILE_FALLBACK)
-    order = ["row_id", "country", "continent", "income_group", "year", *MEASURES, "notes",
-             "total_population", "population_band", "dominant_age_group",
-             "pop_0_14_noisy", "pop_15_64_noisy", "pop_0_14_band", "demographic_profile"]
-    final = final.select(*[c for c in order if c in final.columns])
-    return Prepared(table=final, clipped=clipped, raw_rows=counts,
-                    raw_columns=len(df_raw.columns), duplicates_removed=counts - kept,
-                    numeric_columns=numeric_cols, categorical_columns=categorical_cols)
+    final.select(*[c for c in PREPARED_COLUMNS if c in final.columns]).write.parquet(f"{out}/prepared")
+    table = spark.read.parquet(f"{out}/prepared")
+
+    # Stages that only add columns share a pass: their figures are sums over the columns that they had.
+    info = spark.read.parquet(f"{out}/raw_profile").select("column_name", "null_count", "row_count").collect()
+    raw_nulls = {r["column_name"]: r["null_count"] for r in info} | {"": info[0]["row_count"]}
+    open_gaps, no_gaps, last = null_counts(derived), null_counts(filled), null_counts(table)
+    added = [c for c in derived.columns if c not in parsed.columns]
+    after = [c for c in table.columns if c not in derived.columns]
+    figures = [("raw", df_raw.columns, raw_nulls), ("numbers parsed", parsed.columns, open_gaps)]
+    figures += [(f"{c} added", [*parsed.columns, *added[:i + 1]], open_gaps) for i, c in enumerate(added)]
+    figures += [("medians filled in", derived.columns, open_gaps | {c: no_gaps[c] for c in MEASURES}), ("modes filled in", derived.columns, no_gaps),
+                ("repeated lines dropped", derived.columns, last), ("outliers clipped", derived.columns, last)]
+    figures += [(f"{c} added", [*derived.columns, *after[:i + 1]], last) for i, c in enumerate(after)]
+    rows = [(i, stage, nulls[""], len(columns), sum(nulls[c] for c in columns)) for i, (stage, columns, nulls) in enumerate(figures)]
+    stages = spark.createDataFrame(rows, "position int, stage string, rows long, columns int, null_cells long")
+    stages.coalesce(1).write.parquet(f"{out}/stages")
+    return Prepared(table, spark.read.parquet(f"{out}/stages"), sorted(profile.numeric_columns(parsed, [LINE])),
+                    sorted(profile.categorical_columns(parsed, [LINE])))
 
 
 def prepare_population_table(spark: SparkSession, tables: str) -> DataFrame:
     """The prepared population table, written to a run folder and read back.
 
-    Also writes the raw table's basic profile and the row and column counts
-    of each stage beside it.
+    The raw table's basic profile and the rows, columns and NULL cells of each
+    stage go beside it.
     """
-    out = run_folder(spark, "population")
-    df_raw = raw(spark, tables)
-    profile.basic_info(df_raw, no_role=[LINE]).coalesce(1).write.parquet(f"{out}/raw_profile")
-    prepared = prepare(df_raw)
-    prepared.table.write.parquet(f"{out}/prepared")
-    back = spark.read.parquet(f"{out}/prepared")
-    stages = [("raw", prepared.raw_rows, prepared.raw_columns),
-              ("deduplicated", prepared.raw_rows - prepared.duplicates_removed, None),
-              ("prepared", back.count(), len(back.columns))]
-    spark.createDataFrame(stages, "stage string, rows long, columns int").coalesce(1) \
-        .write.parquet(f"{out}/stage_stats")
-    return back
-
-
-def report_row(spark: SparkSession, df_raw: DataFrame, entity: str | None) -> DataFrame:
-    prepared = prepare(df_raw)
-    table = prepared.table
-    raw_nulls = df_raw.agg(sum(F.count_if(F.col(c).isNull()) for c in df_raw.columns)
-                           .alias("n")).collect()[0]["n"]
-    clipped = prepared.clipped
-    q75 = clean.filter_by_total_quantile(clipped, AGE_GROUPS, 0.75, "_total").count()
-    one = clean.filter_above_median(clipped, ["pop_0_14"]).count()
-    two = clean.filter_above_median(clipped, ["pop_0_14", "pop_15_64"]).count()
-    row = (prepared.raw_rows, prepared.raw_columns, table.count(), len(table.columns),
+    return prepare(raw(spark, tables), run_folder(spark, "population")).table
+
+
+def report_row(prepared: Prepared, entity: str | None) -> DataFrame:
+    """The report from the figures that the stages left and one pass over the prepared table."""
+    stages = {r["stage"]: r for r in prepared.stages.collect()}
+    first, kept = stages["raw"], stages["repeated lines dropped"]
+    table = prepared.table  # its measures are the clipped ones
+    total = clean.row_sum(AGE_GROUPS)
+    least = stats.quantiles(table.withColumn("total", total), "total", {"q": 0.75}).first()["q"]
+    median = clean.column_quantiles(table, ["pop_0_14", "pop_15_64"], {"q": 0.5})
+    above = [F.col(c) >= F.lit(median.get(c, {}).get("q")).cast("double") for c in ("pop_0_14", "pop_15_64")]
+    counts = table.agg(F.count_if(total >= F.lit(least).cast("double")), F.count_if(above[0]), F.count_if(above[0] & above[1])).first()
+    row = (first["rows"], first["columns"], kept["rows"], len(table.columns),
            prepared.numeric_columns, prepared.categorical_columns, entity,
-           prepared.duplicates_removed, raw_nulls, q75, one, two)
+           first["rows"] - kept["rows"], first["null_cells"], *counts)
     schema = ("raw_rows long, raw_columns int, prepared_rows long, prepared_columns int, "
               "numeric_columns array<string>, categorical_columns array<string>, "
               "entity_column string, duplicates_removed long, raw_null_cells long, "
               "total_q75_rows long, above_median_one_rows long, above_median_two_rows long")
-    return spark.createDataFrame([row], schema)
+    return table.sparkSession.createDataFrame([row], schema)
 
 
 def population_report(spark: SparkSession, tables: str) -> DataFrame:
     """One-row comparison of the raw and prepared tables, written as JSON."""
     out = run_folder(spark, "population-report")
     entity = detect_entity_column(spark, tables).first()["entity_column"]
-    report = report_row(spark, raw(spark, tables), entity)
+    report = report_row(prepare(raw(spark, tables), out), entity)
     files.write_report(report, f"{out}/report.json")
     return spark.read.schema(report.schema).json(f"{out}/report.json")
 
@@ -361,7 +367,7 @@ def population_csv_export(spark: SparkSession, tables: str) -> DataFrame:
     Raises if the row count read back differs from the count written.
     """
     out = run_folder(spark, "population-csv")
-    prepared = durable(prepare(raw(spark, tables)).table)
+    prepared = prepare(raw(spark, tables), out).table
     files.write_csv(prepared, f"{out}/csv")
     back = files.read_csv_typed(spark, f"{out}/csv", prepared.schema)
     written, read_back = prepared.count(), back.count()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sparkprep.functions import is_finite
 from sparkprep.operators import signals as S
 from sparkprep.operators.stats import boxplot_stats, pivot_mean
-from sparkprep.session import durable, run_folder
+from sparkprep.session import durable, run_folder, stored
 from sparkprep.sources import files
 from sparkprep.sources.tables import read_samples, read_signal_files, read_table
 
@@ -85,13 +85,14 @@ def recording_inventory(spark: SparkSession, tables: str) -> DataFrame:
 
 def representative_recordings(spark: SparkSession, tables: str) -> DataFrame:
     """First recording by name at load 0 for each fault class."""
-    return S.representative_recordings(recordings(spark, tables), 0)
+    return S.representative_recordings(channel_rows(spark, tables), 0)
 
 
 def _representative_rows(spark: SparkSession, tables: str) -> DataFrame:
     rows = channel_rows(spark, tables)
-    reps = S.representative_recordings(S.dedupe_samples(rows).select(*RECORDING_COLUMNS), 0)
-    return rows.join(reps.select("file_id"), "file_id", "left_semi")
+    # a row for each class; repeated samples don't change which files have any
+    chosen = stored(S.representative_recordings(rows, 0).select("file_id"), "representatives")
+    return rows.join(chosen, "file_id", "left_semi")
 
 
 def leading_segment(spark: SparkSession, tables: str) -> DataFrame:
@@ -186,8 +187,7 @@ def feature_boxplot_by_class(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def report_row(spark: SparkSession, tables: str) -> DataFrame:
-    rec = recordings(spark, tables)
-    per_rec = rec.groupBy("label", "file_id", "load").agg(F.count(F.lit(1)).alias("_n"))
+    per_rec = channel_rows(spark, tables).groupBy("label", "file_id", "load").agg(F.count(F.lit(1)).alias("_n"))
     feats = features_table(spark, tables)
     by_class = per_rec.groupBy("label").agg(
         F.count(F.lit(1)).alias("n"),

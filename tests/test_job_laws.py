@@ -193,3 +193,19 @@ def test_describe_features_by_brute_force(spark, data_root, scale):
         text = [repr(float(v)) if raw[c].dtype.kind == "f" else str(int(v)) if raw[c].dtype.kind in "iu" else v
                 for v in first]
         assert got[c].examples == "; ".join(text)
+
+
+def test_every_stage_of_the_prepared_table_leaves_its_figures(spark, data_root, scratch):
+    raw = population.raw(spark, f"{data_root}/odd")
+    prepared = population.prepare(raw, f"{scratch}/population")
+    stages = prepared.stages.orderBy("position").collect()
+    assert [s.stage for s in stages] == [
+        "raw", "numbers parsed", "total_population added", "population_band added", "dominant_age_group added", "medians filled in",
+        "modes filled in", "repeated lines dropped", "outliers clipped", "pop_0_14_noisy added", "pop_15_64_noisy added",
+        "pop_0_14_band added", "demographic_profile added"]
+    table = prepared.table.toPandas()
+    assert (stages[-1].rows, stages[-1].columns, stages[-1].null_cells) == (*table.shape, table.isna().sum().sum())
+    first = raw.toPandas()
+    assert (stages[0].rows, stages[0].columns, stages[0].null_cells) == (*first.shape, first.isna().sum().sum())
+    parsed = population.clean.coerce_numeric(raw, exclude=["row_id"]).toPandas()
+    assert stages[1].null_cells == parsed.isna().sum().sum() > stages[5].null_cells > stages[6].null_cells

@@ -304,7 +304,7 @@ def test_conflicting_rows_are_quarantined(spark):
                                  "doc string, label int, t1 long, t2 long")
     m = text.term_matrix(wide, "doc", "label")
     assert [r.doc for r in m.docs.collect()] == ["a"]
-    assert [r.doc for r in m.quarantined.collect()] == ["b"]
+    assert {r.doc for r in m.quarantined.collect()} == {"b"} and m.quarantined.count() == 2
     assert m.missing.count() == 0 and m.counts.count() == 1
 
 
