@@ -200,20 +200,63 @@ def top_mean_weights(weights: DataFrame, docs: DataFrame, id_col: str, k: int =
     return r.select("label", F.col("rank").cast("int"), "term", "mean_weight")
 
 
-def cosine_search(query_weights: DataFrame, doc_weights: DataFrame, query_id: str, doc_id: str,
-                  k: int = 5, digits: int = 9) -> DataFrame:
+# Documents of a block of the search index, about.
+BLOCK_DOCS = 64
+
+
+def write_search_index(doc_weights: DataFrame, doc_id: str, folder: str) -> None:
+    """Stores document weights as inverted lists in blocks, for :func:`cosine_search`.
+
+    Documents whose heaviest term is the same share blocks. Beside the lists go
+    the largest weight of each term in each block and the size of each block.
+    """
+    heaviest = doc_weights.groupBy(doc_id).agg(F.max_by("term", F.struct("weight", "term")).alias("_top"))
+    heaviest = stored(heaviest, "heaviest-terms")
+    sizes = stored(heaviest.groupBy("_top").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("_parts")), "block-sizes")
+    part = F.pmod(F.xxhash64(col_of(doc_id)), F.col("_parts"))
+    blocks = heaviest.join(sizes, "_top").select(doc_id, F.xxhash64("_top", part).alias("block"))
+    doc_weights.join(blocks, doc_id).select("block", doc_id, "term", "weight").write.parquet(f"{folder}/lists")
+    lists = doc_weights.sparkSession.read.parquet(f"{folder}/lists")
+    lists.groupBy("block", "term").agg(F.max("weight").alias("largest")).write.parquet(f"{folder}/largest")
+    lists.groupBy("block").agg(F.count_distinct(col_of(doc_id)).alias("docs")).write.parquet(f"{folder}/blocks")
+
+
+def cosine_search(query_weights: DataFrame, folder: str, query_id: str, doc_id: str,
+                  k: int = 5, digits: int = 9, scored: dict | None = None) -> DataFrame:
     """Per query, the k documents with the largest positive dot product,
     ranked on the score rounded to ``digits`` decimals, ties by document id.
-    Query vectors are small; documents are reached through shared terms."""
-    allow_group_limit(doc_weights.sparkSession, k)
-    q = query_weights.select(query_id, "term", F.col("weight").alias("_qw"))
-    d = doc_weights.select(doc_id, "term", F.col("weight").alias("_dw"))
-    scores = q.join(d, "term").groupBy(query_id, doc_id).agg(
-        F.sum(F.col("_qw") * F.col("_dw")).alias("score"))
-    scores = scores.where(F.col("score") > 0)
-    w = Window.partitionBy(query_id).orderBy(F.round(F.col("score"), digits).desc(), F.col(doc_id).asc())
-    r = scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return r.select(query_id, F.col("rank").cast("int"), doc_id, "score")
+
+    ``folder`` holds an index by :func:`write_search_index`. The largest weights
+    bound the scores of a block. The most promising blocks of each query, with
+    k documents or more, are scored first; then only blocks whose bound reaches
+    the last score that these give. ``scored``, if given, receives the number
+    of (query, document) pairs scored, at the cost of a pass.
+    """
+    spark = query_weights.sparkSession
+    lists, largest, blocks = (spark.read.parquet(f"{folder}/{name}") for name in ("lists", "largest", "blocks"))
+    q = stored(query_weights.select(query_id, "term", F.col("weight").alias("_qw")), "queries")
+    bounds = q.join(largest, "term").groupBy(query_id, "block").agg(F.sum(F.col("_qw") * F.col("largest")).alias("bound"))
+    best_first = Window.partitionBy(query_id).orderBy(F.col("bound").desc(), "block")
+    before = F.coalesce(F.sum("docs").over(best_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    bounds = stored(bounds.join(blocks, "block").withColumn("first", before < k), "block-bounds")
+
+    def scores(asked: DataFrame) -> DataFrame:
+        pairs = asked.select(query_id, "block").join(q, query_id).join(lists, ["block", "term"])
+        found = pairs.groupBy(query_id, doc_id).agg(F.sum(F.col("_qw") * F.col("weight")).alias("score"))
+        return found.where(F.col("score") > 0)
+
+    def ranked(found: DataFrame) -> DataFrame:
+        w = Window.partitionBy(query_id).orderBy(F.round(F.col("score"), digits).desc(), F.col(doc_id).asc())
+        return found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+    allow_group_limit(spark, k)
+    early = stored(scores(bounds.where("first")), "first-scores")
+    reached = ranked(early).where(F.col("rank") == k).select(query_id, (F.col("score") - 2 * 10.0 ** -digits).alias("_least"))
+    open_blocks = bounds.where("not first").join(reached, query_id, "left").where("_least is null or bound >= _least")
+    late = scores(open_blocks)
+    if scored is not None:
+        scored["pairs"] = early.count() + late.count()
+    return ranked(early.unionByName(late)).select(query_id, F.col("rank").cast("int"), doc_id, "score")
 
 
 def near_duplicate_pairs(weights: DataFrame, id_col: str, threshold: float = 0.95,
@@ -322,5 +365,5 @@ def matrix_sparsity(m: TermMatrix) -> DataFrame:
 __all__ = ["TOKEN_PATTERN", "TermMatrix", "term_matrix", "reconstruct_text",
            "document_lengths", "class_term_totals", "top_terms", "frequent_terms",
            "vocabulary_overlap", "class_term_means", "tokenize", "tfidf_vocabulary",
-           "tfidf_weights", "top_mean_weights", "cosine_search", "near_duplicate_pairs",
+           "tfidf_weights", "top_mean_weights", "write_search_index", "cosine_search", "near_duplicate_pairs",
            "matrix_sparsity", "class_labels"]

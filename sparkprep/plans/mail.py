@@ -157,24 +157,29 @@ def matrix_sparsity(spark: SparkSession, tables: str) -> DataFrame:
     return X.matrix_sparsity(matrix(spark, tables))
 
 
-def mail_search(spark: SparkSession, tables: str) -> DataFrame:
+def write_search_model(spark: SparkSession, tables: str, folder: str) -> None:
+    """Fits TF-IDF to the mails and stores what searches need: vocabulary, labels and the index."""
+    m, vocab, weights = fitted(spark, tables)
+    vocab.write.parquet(f"{folder}/vocabulary")
+    m.docs.write.parquet(f"{folder}/documents")
+    X.write_search_index(stored(weights, "weights"), DOC, folder)
+
+
+def mail_search(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
     """Top five mails per search request by TF-IDF cosine.
 
-    The fitted vocabulary and weights are written once to a run folder and
-    read back, so repeated searches reuse the fit; results are written
+    ``model`` is a folder by :func:`write_search_model`; without one, the mails
+    are fitted first and the model goes to the run folder, as do the results,
     partitioned by query.
     """
     out = run_folder(spark, "mail-search")
-    m, vocab, weights = fitted(spark, tables)
-    vocab.write.parquet(f"{out}/vocabulary")
-    weights.write.parquet(f"{out}/weights")
-    vocab = spark.read.parquet(f"{out}/vocabulary")
-    weights = spark.read.parquet(f"{out}/weights")
-    queries = read_mail_queries(spark, tables)
-    q_tokens = X.tokenize(queries, "query_id")
-    q_weights = X.tfidf_weights(q_tokens, vocab, "query_id")
-    hits = X.cosine_search(q_weights, weights, "query_id", DOC, 5)
-    result = hits.join(m.docs, DOC).select("query_id", "rank", DOC, "label", "score")
+    if model is None:
+        model = f"{out}/model"
+        write_search_model(spark, tables, model)
+    q_tokens = X.tokenize(read_mail_queries(spark, tables), "query_id")
+    q_weights = X.tfidf_weights(q_tokens, spark.read.parquet(f"{model}/vocabulary"), "query_id")
+    hits = X.cosine_search(q_weights, model, "query_id", DOC, 5)
+    result = hits.join(spark.read.parquet(f"{model}/documents"), DOC).select("query_id", "rank", DOC, "label", "score")
     result.write.partitionBy("query_id").parquet(f"{out}/results")
     return spark.read.schema(result.schema).parquet(f"{out}/results").select("query_id", "rank", DOC, "label", "score")
 

@@ -102,12 +102,13 @@ def read_image_files(spark: SparkSession, folder: str, glob: str = "*.bmp",
     return df.select(*cols)
 
 
+SAMPLE_ROWS = "path string, variable string, sample_idx long, value double, error string"
 # Samples of one record batch at most.
 BATCH_SAMPLES = 1_000_000
 
 
-def _decode_signal_batches(batches, channel: str):
-    """Sample rows of one file at a time, or a row with the reason why it gives none.
+def decoded_file(path: str, content: bytes, channel: str):
+    """Sample rows of one recording file, or a row with the reason why it gives none.
 
     Arrow batches keep NaN apart from NULL.
     """
@@ -118,27 +119,31 @@ def _decode_signal_batches(batches, channel: str):
 
     from sparkprep.functions.matfile import choose_channel, read_variables
 
-    def rows(path, chosen, first, values, error):
+    def rows(chosen, first, values, error):
         n = len(values)
         return pa.record_batch({
             "path": pa.array([path] * n, pa.string()), "variable": pa.array([chosen] * n, pa.string()),
             "sample_idx": pa.array([None] if error else np.arange(first, first + n), pa.int64()),
             "value": pa.array(values, pa.float64()), "error": pa.array([error] * n, pa.string())})
 
+    chosen, values, error = None, None, "the signal is not a real numeric array"
+    try:
+        variables = read_variables(content)
+        chosen = choose_channel([n for n, _ in variables], channel)
+        values = next((v for n, v in variables if n == chosen), None)
+    except (ValueError, struct.error, IndexError) as exc:
+        error = str(exc) or type(exc).__name__
+    if values is None:
+        yield rows(None, None, [None], error)
+    else:
+        for first in range(0, len(values), BATCH_SAMPLES):
+            yield rows(chosen, first, values[first:first + BATCH_SAMPLES], None)
+
+
+def _decode_signal_batches(batches, channel: str):
     for batch in batches:
         for path, content in zip(batch.column(0), batch.column(1)):
-            chosen, values, error = None, None, "the signal is not a real numeric array"
-            try:
-                variables = read_variables(content.as_py() or b"")
-                chosen = choose_channel([n for n, _ in variables], channel)
-                values = next((v for n, v in variables if n == chosen), None)
-            except (ValueError, struct.error, IndexError) as exc:
-                error = str(exc) or type(exc).__name__
-            if values is None:
-                yield rows(path.as_py(), None, None, [None], error)
-            else:
-                for first in range(0, len(values), BATCH_SAMPLES):
-                    yield rows(path.as_py(), chosen, first, values[first:first + BATCH_SAMPLES], None)
+            yield from decoded_file(path.as_py(), content.as_py() or b"", channel)
 
 
 def decoded_signals(files: DataFrame, channel: str = "DE_time") -> DataFrame:
@@ -152,7 +157,7 @@ def decoded_signals(files: DataFrame, channel: str = "DE_time") -> DataFrame:
     from sparkprep.operators.signals import parse_recording_names
 
     rows = files.select("path", "content").mapInArrow(
-        lambda it: _decode_signal_batches(it, channel), "path string, variable string, sample_idx long, value double, error string")
+        lambda it: _decode_signal_batches(it, channel), SAMPLE_ROWS)
     named = rows.withColumn("file_name", F.substring_index(F.col("path"), "/", -1)).withColumn("variables", F.array())
     return parse_recording_names(named).select("path", "recording_id", "label", "load", "variable", "sample_idx", "value", "error")
 

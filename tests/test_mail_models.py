@@ -105,3 +105,36 @@ def test_scores_rank_as_well_as_cross_validation(spark, data_root):
     for f in range(5):
         plain[fold == f] = odds_by_hand(x[fold != f], y[fold != f], x[fold == f])
     assert area_under_roc(found.spam_score.to_numpy(), y) >= area_under_roc(plain, y) - 0.005
+
+
+def test_search_scores_few_documents_and_misses_none(spark, scratch):
+    from sparkprep.operators import text
+    rng = np.random.default_rng(8)
+    topics = rng.dirichlet(np.full(200, 0.05), 30)
+    rows, queries = [], []
+    for n in range(2040):
+        counts = rng.multinomial(40, topics[n % 30]) if n % 17 else rng.multinomial(40, topics[0])
+        weights = counts / np.linalg.norm(counts)
+        part = queries if n >= 2000 else rows
+        part += [(f"d{n:04}", f"t{t}", float(weights[t])) for t in np.flatnonzero(weights)]
+    rows += [("copy1", t, w) for d, t, w in rows if d == "d0005"] + [("copy2", t, w) for d, t, w in rows if d == "d0005"]
+    queries += [("few", "t0", 1.0), ("none", "unknown", 1.0)]
+    schema = "doc string, term string, weight double"
+    text.write_search_index(spark.createDataFrame(rows, schema), "doc", f"{scratch}/index")
+    report = {}
+    found = text.cosine_search(spark.createDataFrame(queries, schema.replace("doc", "query")), f"{scratch}/index", "query", "doc", 5,
+                               scored=report).collect()
+    terms = {}
+    for d, t, w in rows:
+        terms.setdefault(t, []).append((d, w))
+    expected, pairs = set(), 0
+    for q in {q for q, _, _ in queries}:
+        scores = Counter()
+        for own, t, w in queries:
+            if own == q:
+                for d, v in terms.get(t, []):
+                    scores[d] += w * v
+        pairs += len(scores)
+        expected |= {(q, n, d) for n, (d, _) in enumerate(sorted(scores.items(), key=lambda x: (-round(x[1], 9), x[0]))[:5], 1)}
+    assert {(r.query, r["rank"], r.doc) for r in found} == expected
+    assert report["pairs"] < pairs / 2

@@ -260,7 +260,7 @@ def test_reconstruct_text_and_tokens(spark):
     assert sorted(r.token for r in text.tokenize(q, "id").collect()) == sorted(["éé", "a_b", "12", "straße", "don"])
 
 
-def test_tfidf_and_search_known_values(spark):
+def test_tfidf_and_search_known_values(spark, scratch):
     docs = spark.createDataFrame([("d1", "aa aa bb"), ("d2", "aa cc"), ("d3", "bb")], "doc string, text string")
     toks = text.tokenize(docs, "doc")
     vocab = text.tfidf_vocabulary(toks, 3, "doc", min_df=1)
@@ -272,7 +272,8 @@ def test_tfidf_and_search_known_values(spark):
     weights = text.tfidf_weights(toks, vocab, "doc")
     q = text.tfidf_weights(text.tokenize(spark.createDataFrame([(1, "bb"), (2, "zz")], "qid long, text string"),
                                          "qid"), vocab, "qid")
-    hits = text.cosine_search(q, weights, "qid", "doc", 5).orderBy("qid", "rank").collect()
+    text.write_search_index(weights, "doc", f"{scratch}/index")
+    hits = text.cosine_search(q, f"{scratch}/index", "qid", "doc", 5).orderBy("qid", "rank").collect()
     assert [(r.qid, r.doc, round(r.score, 6)) for r in hits] == [(1, "d3", 1.0), (1, "d1", 0.447214)]
 
 
