@@ -17,10 +17,10 @@ from pyspark.sql import types as T
 
 from sparkprep.functions import is_finite
 from sparkprep.operators import signals as S
-from sparkprep.session import durable, run_folder
+from sparkprep.session import durable, run_folder, stored
 from sparkprep.sources.tables import SAMPLES_SCHEMA, SIGNAL_FILES_SCHEMA
 from sparkprep.streaming.common import (last_version, latest, latest_before, run_available, utc_hour,
-                                        versions_before, write_version)
+                                        versions_before, with_batch, write_version)
 
 WRITTEN_SCHEMA = T.StructType([
     T.StructField("recording_id", T.StringType()), T.StructField("label", T.StringType()),
@@ -68,8 +68,8 @@ def run_sample_stream(spark: SparkSession, samples_folder: str, files_path: str,
     ``recordings`` (one row per written sample), ``held`` (samples of
     uncatalogued files), ``rejected`` (files giving no recording), ``counts``
     (quality counts of each batch's new samples by class and hour) and, with
-    ``keep_features``, ``segments`` and ``features`` snapshots. Running it
-    again with the same ``out`` resumes from its checkpoint."""
+    ``keep_features``, the ``segments`` and ``features`` of the recordings that
+    each batch changed. Running it again with the same ``out`` resumes from its checkpoint."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -94,7 +94,9 @@ def run_sample_stream(spark: SparkSession, samples_folder: str, files_path: str,
             F.sum(F.when(~is_finite(F.col("value")), F.col("n")).otherwise(0)).alias("n_nonfinite"))
         write_version(counts, f"{out}/counts", batch_id)
         if keep_features:
-            previous = latest_before(s, f"{out}/segments", WRITTEN_SCHEMA, batch_id)
+            # only recordings that received samples; earlier versions of their segments merge like repeated samples
+            touched = stored(new.select("file_id").distinct(), "touched-recordings")
+            previous = versions_before(s, f"{out}/segments", WRITTEN_SCHEMA, batch_id).join(touched, "file_id", "left_semi")
             seg = S.leading_segment(previous.unionByName(new), segment).select(*WRITTEN_SCHEMA.names)
             write_version(seg, f"{out}/segments", batch_id)
             seg = s.read.schema(WRITTEN_SCHEMA).parquet(f"{out}/segments/batch_id={batch_id}")
@@ -105,7 +107,7 @@ def run_sample_stream(spark: SparkSession, samples_folder: str, files_path: str,
     # and a later run without new samples writes that version again from the same state
     run_available(stream, lambda batch, batch_id: handle(batch, 2 * batch_id), f"{out}/checkpoint")
     last = last_version(spark, f"{out}/held")
-    if last is not None:
+    if last is not None and not latest(spark, f"{out}/held", SAMPLES_SCHEMA).isEmpty():
         handle(spark.createDataFrame([], SAMPLES_SCHEMA), last - last % 2 + 1)
 
 
@@ -121,7 +123,11 @@ def stream_quality(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_features(spark: SparkSession, out: str) -> DataFrame:
-    return latest(spark, f"{out}/features", FEATURES_SCHEMA)
+    """The features of each recording as the last batch that changed it left them."""
+    if last_version(spark, f"{out}/features") is None:
+        return spark.createDataFrame([], FEATURES_SCHEMA)
+    versions = spark.read.schema(with_batch(FEATURES_SCHEMA)).parquet(f"{out}/features")
+    return versions.groupBy("recording_id").agg(F.max_by(F.struct(*FEATURES_SCHEMA.names), "batch_id").alias("last")).select("last.*")
 
 
 def _tables_stream(spark: SparkSession, tables: str, name: str, features: bool) -> str:
