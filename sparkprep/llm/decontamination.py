@@ -7,10 +7,9 @@ the same word, so that an item is found whatever the order of its passages.
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +18,9 @@ from sparkprep.sources.tables import read_table
 
 SEED_WORDS = 5
 LEAST_COVERAGE = 0.75
-#: Characters of benchmark text that tasks hold at once; a larger benchmark is searched in blocks of this size.
-BLOCK_CHARS = 4_000_000
+#: Seeds that a task passes on at once.
+SEEDS_TOGETHER = 200_000
+
 
 def word_hashes(text: str | None) -> np.ndarray:
     """Hashes of a text's words in lower case and without punctuation."""
@@ -51,69 +51,63 @@ def tiled_words(i: np.ndarray, j: np.ndarray, seed: int) -> int:
     return covered
 
 
-class _Items:
-    """A block of benchmark items with an index of their seeds."""
-
-    def __init__(self, items: list[tuple[int, str]], seed: int):
-        self.sizes, seeds, item, place = [], [], [], []
-        for n, (_, text) in enumerate(items):
-            words = word_hashes(text)
-            found = run_hashes(words, seed)
-            self.sizes.append(len(words))
-            seeds.append(found)
-            item.append(np.full(len(found), n))
-            place.append(np.arange(len(found)))
-        seeds, item, place = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (seeds, item, place))
-        order = np.argsort(seeds, kind="stable")
-        self.item, self.place = item[order], place[order]
-        self.seeds, self.first, self.times = np.unique(seeds[order], return_index=True, return_counts=True)
-
-    def matches(self, words: np.ndarray, seed: int):
-        """Each item that shares a seed with the words, and how many of its words tiles cover."""
-        found = run_hashes(words, seed)
-        if not len(found) or not len(self.seeds):
-            return
-        at = np.searchsorted(self.seeds, found)
-        at[at == len(self.seeds)] = 0
-        hit = np.flatnonzero(self.seeds[at] == found)
-        pairs = defaultdict(list)
-        for j, s in zip(hit.tolist(), at[hit].tolist()):
-            for e in range(self.first[s], self.first[s] + self.times[s]):
-                pairs[self.item[e]].append((self.place[e], j))
-        for n, both in pairs.items():
-            i, j = np.array(both).T
-            yield n, tiled_words(i, j, seed)
-
-
-def _search(items: list[tuple[int, str]], seed: int, least: float):
-    def search(batches):
-        index = _Items(items, seed)
+def _seeds(length: int):
+    """The seeds of each text, with a number for its row. A seed at consecutive places is one run of them."""
+    def seeds(batches):
+        row = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            held, n = [], 0
+            for at, text in enumerate(batch.column(1)):
+                words = word_hashes(text.as_py())
+                found = run_hashes(words, length).view(np.int64)
+                if len(found):
+                    starts = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
+                    held.append((np.full(len(starts), at), np.full(len(starts), len(words)), found[starts], starts, np.diff(np.append(starts, len(found)))))
+                    n += len(starts)
+                if held and (n >= SEEDS_TOGETHER or at == batch.num_rows - 1):
+                    rows, words, seed, starts, times = (np.concatenate(c) for c in zip(*held))
+                    yield pa.record_batch([batch.column(0).take(pa.array(rows)), pa.array(row + rows), pa.array(words, pa.int32()), pa.array(seed),
+                                           pa.array(starts, pa.int32()), pa.array(times, pa.int32())], names=["id", "row", "words", "seed", "at", "times"])
+                    held, n = [], 0
+            row += batch.num_rows
+    return seeds
+
+
+def _seed_table(texts: DataFrame, key: str, length: int) -> DataFrame:
+    kind = texts.schema[key].dataType.simpleString()
+    return texts.where("text is not null").select(key, "text").mapInArrow(
+        _seeds(length), f"id {kind}, row long, words int, seed long, at int, times int")
+
+
+def common_places(i: int, i_times: int, j: int, j_times: int, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in item and document at which a run of one repeated seed matches.
+
+    Tiles never cover more than the item's words, so of a longer run in the
+    document its two ends are enough.
+    """
+    places = np.arange(j, j + j_times)
+    if j_times > 2 * words:
+        places = np.concatenate((places[:words], places[-words:]))
+    return np.repeat(np.arange(i, i + i_times), len(places)), np.tile(places, i_times)
+
+
+def _tiled(seed: int):
+    """Adds how many words of the item tiles cover in the document."""
+    def tile(batches):
         for batch in batches:
-            doc, item, covered, size = [], [], [], []
-            for row, text in enumerate(batch.column(1).to_pylist()):
-                for n, words in index.matches(word_hashes(text), seed):
-                    if words >= least * index.sizes[n]:
-                        doc.append(row), item.append(items[n][0]), covered.append(words), size.append(index.sizes[n])
-            yield pa.record_batch({"doc_id": batch.column(0).take(pa.array(doc, pa.int64())),
-                                   "item_id": pa.array(item, pa.int64()), "covered_words": pa.array(covered, pa.int64()),
-                                   "item_words": pa.array(size, pa.int64())})
-    return search
-
-
-def _blocks(benchmark: DataFrame, chars: int):
-    """The benchmark's items in lists of bounded size."""
-    block, held = [], 0
-    for row in benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").toLocalIterator():
-        if block and held + len(row.text) > chars:
-            yield block
-            block, held = [], 0
-        block.append((row.item_id, row.text))
-        held += len(row.text)
-    yield block
+            covered = []
+            for words, runs in zip(batch.column(2).to_pylist(), batch.column(3)):
+                i, i_times, j, j_times = (runs.values.field(n).to_numpy() for n in range(4))
+                once = (i_times == 1) & (j_times == 1)
+                parts = [(i[once], j[once])] + [common_places(*run, words) for run in zip(*(x[~once].tolist() for x in (i, i_times, j, j_times)))]
+                covered.append(tiled_words(*(np.concatenate(c) for c in zip(*parts)), seed))
+            yield pa.record_batch([*batch.columns[:2], pa.array(covered, pa.int64()), batch.column(2).cast(pa.int64())],
+                                  names=["doc_id", "item_id", "covered_words", "item_words"])
+    return tile
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, seed_words: int = SEED_WORDS,
-                           least_coverage: float = LEAST_COVERAGE, block_chars: int = BLOCK_CHARS) -> DataFrame:
+                           least_coverage: float = LEAST_COVERAGE) -> DataFrame:
     """Documents that hold most of a benchmark item, one row per document and item.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Words are
@@ -125,16 +119,20 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, seed_words: in
     empty texts match nothing, nor do items shorter than a seed. Repeated rows
     of documents or items give repeated rows. Other columns are not read.
 
-    Every document is searched for every item. Tasks hold ``block_chars``
-    characters of the benchmark at a time, and documents are read once for
-    each such block.
+    Documents are read once, and their seeds are joined with the stored seeds
+    of the benchmark. These are broadcast while their files are small; those of a
+    larger benchmark are shuffled, and all seeds of the documents with them.
     """
-    schema = docs.select("doc_id").schema.simpleString()[7:-1] + ", item_id long, covered_words long, item_words long"
-    found = None
-    for block in _blocks(benchmark, block_chars):
-        hits = docs.select("doc_id", "text").mapInArrow(_search(block, seed_words, least_coverage), schema)
-        found = hits if found is None else found.union(hits)
-    return found.withColumn("coverage", F.col("covered_words") / F.col("item_words"))
+    items = saved(_seed_table(benchmark.withColumn("item_id", F.col("item_id").cast("long")), "item_id", seed_words), "benchmark-seeds")
+    wanted = items.select(F.col("id").alias("item_id"), F.col("row").alias("item"), F.col("words").alias("item_words"), "seed",
+                          F.col("at").alias("i"), F.col("times").alias("i_times"))
+    met = _seed_table(docs, "doc_id", seed_words).drop("words").join(wanted, "seed").groupBy("row", "item").agg(
+        F.first("id").alias("doc_id"), F.first("item_id").alias("item_id"), F.first("item_words").alias("item_words"),
+        F.collect_list(F.struct("i", "i_times", "at", "times")).alias("runs"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    found = met.select("doc_id", "item_id", "item_words", "runs").mapInArrow(
+        _tiled(seed_words), f"doc_id {kind}, item_id long, covered_words long, item_words long")
+    return found.withColumn("coverage", F.col("covered_words") / F.col("item_words")).where(F.col("coverage") >= least_coverage)
 
 
 def contaminated(spark: SparkSession, folder: str) -> DataFrame:

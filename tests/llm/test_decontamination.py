@@ -36,7 +36,7 @@ def made_up_tables():
     return items, docs
 
 
-def test_coverage_matches_brute_force(spark):
+def test_coverage_matches_brute_force(spark, monkeypatch):
     items, docs = made_up_tables()
     table = [(n, " ".join(d)) for n, d in enumerate(docs)] + [(97, None), (98, ""), (99, "ax " * 3000)]
     texts = [(n, " ".join(i).upper().replace(" ", ", ")) for n, i in enumerate(items)] + [(50, None), (51, "")]
@@ -44,8 +44,9 @@ def test_coverage_matches_brute_force(spark):
     b = spark.createDataFrame(texts, "item_id long, text string")
     expected = {(n, m, brute_cover(i, x, 5)) for n, x in enumerate(docs) for m, i in enumerate(items)}
     expected = {(n, m, c) for n, m, c in expected if c and c >= 0.75 * len(items[m])}
-    for chars in (60, 10**6):
-        found = contaminated_documents(d, b, block_chars=chars).collect()
+    for together in (50, 10**6):
+        monkeypatch.setattr("sparkprep.llm.decontamination.SEEDS_TOGETHER", together)
+        found = contaminated_documents(d, b).collect()
         assert {(r.doc_id, r.item_id, r.covered_words) for r in found} == expected and len(found) == len(expected)
     clean = without_contaminated(d, b)
     assert clean.columns == d.columns
@@ -59,3 +60,14 @@ def test_empty_tables(spark):
     assert contaminated_documents(d, b.limit(0)).count() == 0
     assert without_contaminated(d, b.limit(0)).count() == 2
     assert [r.doc_id for r in without_contaminated(d, b).collect()] == [None]
+
+
+def test_repeated_words_and_rows(spark):
+    """Texts of one word over and over, made up for the test."""
+    docs = [(1, "go " * 50_000), (2, "stay " + "go " * 300 + "home"), (3, "go " * 20), (4, "stay go go go go go home"), (4, "stay go go go go go home")]
+    items = [(1, "go " * 120), (2, "stay " + "go " * 30), (3, "go " * 30 + "home"), (4, "go go go go go stop " * 4)]
+    found = contaminated_documents(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    split = lambda rows: [(i, t.split()) for i, t in rows]
+    short = [(i, w[:400]) for i, w in split(docs)]
+    expected = [(i, j, c) for i, d in short for j, x in split(items) if (c := brute_cover(x, d, 5)) >= 0.75 * len(x)]
+    assert sorted((r.doc_id, r.item_id, r.covered_words) for r in found.collect()) == sorted(expected)
