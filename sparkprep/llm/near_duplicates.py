@@ -249,9 +249,17 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that stay when each near-duplicate group keeps its smallest doc_id.
+    """The documents that stay when each near-duplicate group keeps one row.
 
-    Rows without a doc_id stay.
+    That is the row of the smallest doc_id; of rows that share it, or of a group
+    without any doc_id, one stays too. Texts without words all stay.
     """
-    dropped = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    row = "row"
+    while row in {c.lower() for c in docs.columns}:
+        row += "_"
+    numbered = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicate_groups(numbered.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    named = saved(groups.join(numbered.select(row, "doc_id"), row), "named-rows")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row))[row].alias(row))
+    dropped = saved(named.join(first, row, "left_anti").select(row), "dropped-rows")
+    return numbered.join(dropped, row, "left_anti").select(*docs.columns)
