@@ -41,6 +41,7 @@ INSULTS = (
 )
 #: Ways of writing that often go with abuse; one voter each.
 PATTERNS = (r"!{3,}", r"\b(?:you|you're|u) (?:are )?(?:all )?(?:a |an )?(?:idiot|moron|loser|fool)", r"[@#$%&*]{4,}")
+_COMPILED = [re.compile(p, re.IGNORECASE) for p in PATTERNS]
 
 
 def signs(text: str | None) -> np.ndarray:
@@ -51,48 +52,56 @@ def signs(text: str | None) -> np.ndarray:
     return np.sort(hash_words(found, len(found)).view(np.int64))
 
 
+def pattern_votes(text: str | None) -> list[bool]:
+    """Whether each of the patterns occurs in a text."""
+    return [bool(p.search(text or "")) for p in _COMPILED]
+
+
 def _evidence(batches):
     """Signs and pattern votes of labelled texts."""
-    patterns = [re.compile(p, re.IGNORECASE) for p in PATTERNS]
     for batch in batches:
-        texts = batch.column(0).to_pylist()
+        texts = batch.column(1).to_pylist()
         yield pa.record_batch({
-            "toxic": batch.column(1),
-            "signs": pa.array([signs(t).tobytes() for t in texts], pa.binary()),
-            "patterns": pa.array([[bool(p.search(t or "")) for p in patterns] for t in texts], pa.list_(pa.bool_()))})
-
-
-def _contains(words: list[np.ndarray], wanted: np.ndarray) -> np.ndarray:
-    """Whether each document (row) has each wanted word (column)."""
-    out = np.zeros((len(words), len(wanted)), bool)
-    order = np.argsort(wanted)
-    for row, own in enumerate(words):
-        at = np.searchsorted(wanted, own, sorter=order)
-        at[at == len(wanted)] = 0
-        hits = order[at[wanted[order[at]] == own]] if len(wanted) else []
-        out[row, hits] = True
-    return out
+            "doc_id": batch.column(0), "toxic": batch.column(2),
+            "signs": pa.array([signs(t) for t in texts], pa.list_(pa.int64())),
+            "patterns": pa.array([pattern_votes(t) for t in texts], pa.list_(pa.bool_()))})
 
 
-def telling_words(words: list[np.ndarray], weight: np.ndarray, most: int, toxic_only: bool = False) -> np.ndarray:
+def telling_words(evidence: DataFrame, share: float, most: int, toxic_only: bool = False) -> np.ndarray:
     """Words that tell toxic from clean documents best, by log-likelihood ratio.
 
-    ``weight`` is each document's probability of being toxic.
+    ``evidence`` has signs and belief, each document's probability of being
+    toxic in millionths, and ``share`` is the mean probability. Words are counted on
+    Spark; only those chosen come back.
     """
-    every = np.unique(np.concatenate([*words, np.empty(0, np.int64)]))
-    inside, outside = np.full(len(every), 0.01), np.full(len(every), 0.01)
-    for own, toxic in zip(words, weight):
-        at = np.searchsorted(every, own)
-        inside[at] += toxic
-        outside[at] += 1 - toxic
-    share = np.clip(weight.mean() if len(weight) else 0.5, 1e-3, 1 - 1e-3)
-    both = inside + outside
-    gain = inside * np.log(inside / (both * share)) + outside * np.log(outside / (both * (1 - share)))
-    fit = gain > 5
+    share = min(max(share, 1e-3), 1 - 1e-3)
+    inside, outside = (F.sum(x) / 1e6 + 0.01 for x in (F.col("belief"), 1_000_000 - F.col("belief")))
+    counts = (evidence.select("belief", F.explode("signs").alias("sign")).groupBy("sign")
+              .agg(inside.alias("inside"), outside.alias("outside")))
+    both = F.col("inside") + F.col("outside")
+    gain = (F.col("inside") * F.log(F.col("inside") / (both * share))
+            + F.col("outside") * F.log(F.col("outside") / (both * (1 - share))))
+    found = counts.withColumn("gain", gain).where("gain > 5")
     if toxic_only:
-        fit &= inside > 4 * outside
-    found = np.flatnonzero(fit)
-    return every[found[np.argsort(-gain[found], kind="stable")][:most]]
+        found = found.where("inside > 4 * outside")
+    chosen = found.orderBy(F.desc("gain"), "sign").select("sign").limit(most).toArrow()
+    return chosen.column("sign").to_numpy()
+
+
+def presence(evidence: DataFrame, wanted: np.ndarray) -> np.ndarray:
+    """Whether each document (row, by doc_id) has each of the sorted wanted words (column)."""
+    def find(batches):
+        for batch in batches:
+            own = batch.column(1).to_pylist()
+            yield pa.record_batch({"doc_id": batch.column(0), "at": pa.array(
+                [_positions(wanted, np.array(x, np.int64)) for x in own], pa.list_(pa.int64()))})
+
+    id_type = evidence.select("doc_id").schema.simpleString()[7:-1]
+    rows = evidence.select("doc_id", "signs").mapInArrow(find, f"{id_type}, at array<long>").toArrow().sort_by("doc_id")
+    at = rows.column("at").combine_chunks()
+    out = np.zeros((len(at), len(wanted)), bool)
+    out[np.repeat(np.arange(len(at)), at.value_lengths().to_numpy()), at.flatten().to_numpy()] = True
+    return out
 
 
 def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 25) -> np.ndarray:
@@ -139,19 +148,22 @@ def logistic_weights(features: np.ndarray, belief: np.ndarray, penalty: float =
 
 @dataclass
 class Classifier:
-    """Log-odds of toxicity: a constant, a weight for each sign present and one for each lexicon that votes."""
+    """Log-odds of toxicity: a constant, a weight for each sign present and one for each voter that votes."""
 
     signs: np.ndarray
     weights: np.ndarray
     words: np.ndarray
     lexicon: np.ndarray
     lexicon_weights: np.ndarray
+    pattern_weights: np.ndarray
     constant: float
 
-    def log_odds(self, own: np.ndarray) -> float:
+    def log_odds(self, text: str | None) -> float:
+        own = signs(text)
         present = _positions(self.signs, own)
         voting = np.unique(self.lexicon[_positions(self.words, own)])
-        return self.constant + self.weights[present].sum() + self.lexicon_weights[voting].sum()
+        return (self.constant + self.weights[present].sum() + self.lexicon_weights[voting].sum()
+                + self.pattern_weights[pattern_votes(text)].sum())
 
 
 def _positions(known: np.ndarray, own: np.ndarray) -> np.ndarray:
@@ -166,19 +178,23 @@ def trained(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS)
     """The classifier for documents that ``labels`` (doc_id, toxic) names.
 
     Learns from ``sample`` of them, drawn by a hash of doc_id, if there are more.
+    Words stay on Spark: only votes and chosen features of the sample come back.
     """
     chosen = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     chosen = chosen.select("doc_id", (F.col("toxic") == 1).alias("toxic"))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(saved(chosen, "label-sample")), "doc_id").select("text", "toxic")
-            .mapInArrow(_evidence, "toxic boolean, signs binary, patterns array<boolean>").toArrow())
-    toxic = rows.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
-    patterns = np.array(rows.column("patterns").to_pylist(), bool)
-    found = [np.frombuffer(w, np.int64) for w in rows.column("signs").to_pylist()]
-    del rows
+    texts = (docs.select("doc_id", "text").join(F.broadcast(saved(chosen, "label-sample")), "doc_id")
+             .groupBy("doc_id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic")))
+    id_type = texts.select("doc_id").schema.simpleString()[7:-1]
+    evidence = saved(texts.mapInArrow(_evidence, f"{id_type}, toxic boolean, signs array<long>, patterns array<boolean>"),
+                     "label-evidence")
+    rows = evidence.select("doc_id", "toxic", "patterns").toArrow().sort_by("doc_id")
+    toxic = rows.column("toxic").to_numpy().astype(bool)
+    patterns = np.array(rows.column("patterns").to_pylist(), bool).reshape(len(toxic), len(PATTERNS))
 
     listed = [hash_words(own := x.encode().split(), len(own)).view(np.int64) for x in INSULTS]
-    telling = telling_words(found, toxic.astype(float), LEARNED_VOTERS * WORDS_PER_VOTER, toxic_only=True)
+    telling = telling_words(evidence.withColumn("belief", F.col("toxic").cast("long") * 1_000_000),
+                            toxic.mean() if len(toxic) else 0.5, LEARNED_VOTERS * WORDS_PER_VOTER, toxic_only=True)
     telling = telling[~np.isin(telling, np.concatenate(listed))]
     words = np.concatenate([*listed, telling])
     lexicon = np.concatenate([np.repeat(np.arange(len(listed)), [len(x) for x in listed]),
@@ -187,13 +203,17 @@ def trained(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS)
     lexicon = lexicon[first]
     voters = int(lexicon.max()) + 1
     if toxic.all() or not toxic.any():
-        return Classifier(words[:0], np.empty(0), words, lexicon, np.full(voters, 4.0), -3.0)
+        return Classifier(words[:0], np.empty(0), words, lexicon, np.full(voters, 4.0), np.zeros(len(PATTERNS)), -3.0)
 
-    votes = np.column_stack([_contains(found, words[lexicon == n]).any(1) for n in range(voters)])
-    belief = label_model(np.column_stack([votes, patterns]), toxic)
-    known = np.sort(telling_words(found, belief, FEATURES))
-    weights = logistic_weights(np.column_stack([_contains(found, known), votes]), belief)
-    return Classifier(known, weights[:len(known)], words, lexicon, weights[len(known):-1], float(weights[-1]))
+    found = presence(evidence, words)
+    votes = np.column_stack([*(found[:, lexicon == n].any(1) for n in range(voters)), patterns])
+    belief = label_model(votes, toxic)
+    beliefs = docs.sparkSession.createDataFrame(pa.table({
+        "doc_id": rows.column("doc_id"), "belief": np.rint(belief * 1e6).astype(np.int64)}))
+    known = np.sort(telling_words(evidence.join(F.broadcast(beliefs), "doc_id"), belief.mean(), FEATURES))
+    weights = logistic_weights(np.column_stack([presence(evidence, known), votes]), belief)
+    of_signs, of_lexicons, of_patterns = np.split(weights[:-1], [len(known), len(known) + voters])
+    return Classifier(known, of_signs, words, lexicon, of_lexicons, of_patterns, float(weights[-1]))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
@@ -210,7 +230,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOC
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        odds = np.array([model.log_odds(signs(t)) for t in texts], float)
+        odds = np.array([model.log_odds(t) for t in texts], float)
         return pd.Series(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
     return docs.select("doc_id", score("text").alias("score")).withColumn(
