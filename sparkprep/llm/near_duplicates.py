@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkprep.llm.components import connected_components
-from sparkprep.llm.words import hash_words, run_hashes, saved, texts_of
+from sparkprep.llm.words import hash_words, run_hashes, saved, small_batches, texts_of
 from sparkprep.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -37,7 +37,7 @@ def shingle_set(text: bytes | None, width: int = SHINGLE_WORDS) -> np.ndarray:
 
 
 def _signatures(batches):
-    for batch in batches:
+    for batch in small_batches(batches):
         sets = [shingle_set(t) for t in texts_of(batch.column(1))]
         yield pa.record_batch({
             "doc_id": batch.column(0),
@@ -52,7 +52,7 @@ def _set_id(shingles: np.ndarray) -> int | None:
 
 
 def _whole_sets(batches):
-    for batch in batches:
+    for batch in small_batches(batches):
         sets = [shingle_set(t) for t in texts_of(batch.column(0))]
         yield pa.record_batch({"set_id": pa.array([_set_id(s) for s in sets], pa.int64()),
                                "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
@@ -60,7 +60,7 @@ def _whole_sets(batches):
 
 def _members(batches):
     """A row for each shingle of each set."""
-    for batch in batches:
+    for batch in small_batches(batches):
         sets = [np.frombuffer(s, np.int64) for s in batch.column(1).to_pylist()]
         owner = np.repeat(batch.column(0).to_numpy(), [len(s) for s in sets])
         yield pa.record_batch({"set_id": pa.array(owner, pa.int64()),
@@ -68,7 +68,7 @@ def _members(batches):
 
 
 def _confirmed(batches):
-    for batch in batches:
+    for batch in small_batches(batches):
         a, b = (batch.column(i).to_pylist() for i in (2, 3))
         keep = []
         for x, y in zip(a, b):

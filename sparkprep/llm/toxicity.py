@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.llm.words import hash_words, plain_words, saved
+from sparkprep.llm.words import hash_words, plain_words, saved, small_batches
 from sparkprep.sources.tables import read_table
 
 #: Labelled documents that voters and classifier learn from, at most.
@@ -39,9 +39,10 @@ INSULTS = (
     "idiot imbécile stupide crétin connard ordure minable dégoûtant pathétique",
     "idiot dummkopf trottel abschaum arschloch widerlich wertlos erbärmlich",
 )
-#: Ways of writing that often go with abuse; one voter each.
-PATTERNS = (r"!{3,}", r"\b(?:you|you're|u) (?:are )?(?:all )?(?:a |an )?(?:idiot|moron|loser|fool)", r"[@#$%&*]{4,}")
-_COMPILED = [re.compile(p, re.IGNORECASE) for p in PATTERNS]
+#: Ways of writing that often go with abuse, in lower case; one voter each. The second is "you" or "u" with an
+#: insult; it begins with a plain letter, which the search finds fast.
+PATTERNS = (r"!!!", r"u(?:(?<=\bu)|(?<=\byou))(?:'re)? (?:are )?(?:all )?(?:an? )?(?:idiot|moron|loser|fool)", r"[@#$%&*]{4,}")
+_COMPILED = [re.compile(p) for p in PATTERNS]
 
 
 def signs(text: str | None) -> np.ndarray:
@@ -54,12 +55,13 @@ def signs(text: str | None) -> np.ndarray:
 
 def pattern_votes(text: str | None) -> list[bool]:
     """Whether each of the patterns occurs in a text."""
-    return [bool(p.search(text or "")) for p in _COMPILED]
+    text = (text or "").lower()
+    return [p.search(text) is not None for p in _COMPILED]
 
 
 def _evidence(batches):
     """Signs and pattern votes of labelled texts."""
-    for batch in batches:
+    for batch in small_batches(batches):
         texts = batch.column(1).to_pylist()
         yield pa.record_batch({
             "doc_id": batch.column(0), "toxic": batch.column(2),
@@ -91,7 +93,7 @@ def telling_words(evidence: DataFrame, share: float, most: int, toxic_only: bool
 def presence(evidence: DataFrame, wanted: np.ndarray) -> np.ndarray:
     """Whether each document (row, by doc_id) has each of the sorted wanted words (column)."""
     def find(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             own = batch.column(1).to_pylist()
             yield pa.record_batch({"doc_id": batch.column(0), "at": pa.array(
                 [_positions(wanted, np.array(x, np.int64)) for x in own], pa.list_(pa.int64()))})

@@ -27,6 +27,16 @@ def texts_of(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.binary()).to_pylist()
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``.
+
+    What a task derives from a batch then stays small, however many rows Spark sends at once.
+    """
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def hash_words(words: Iterable[bytes], n: int) -> np.ndarray:
     """One 64-bit hash for each of n words."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, n)

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from sparkprep.llm.toxicity import label_model, toxicity_scores, without_toxic
+from sparkprep.llm.toxicity import label_model, pattern_votes, toxicity_scores, without_toxic
 
 
 def test_label_model_sees_through_wrong_labels():
@@ -18,6 +18,14 @@ def test_label_model_sees_through_wrong_labels():
     assert ((belief > 0.5) == truth).mean() > 0.97 > (labels == truth).mean()
 
 
+@pytest.mark.parametrize("text, votes", [
+    ("You are all idiots", [False, True, False]), ("u moron!!!", [True, True, False]), ("you're a fool", [False, True, False]),
+    ("menu fool", [False] * 3), ("ask you, fool", [False] * 3), ("what the #$%& is it!!", [False, False, True]), (None, [False] * 3)])
+def test_patterns(text, votes):
+    """Sentences made up for the test."""
+    assert pattern_votes(text) == votes
+
+
 @pytest.fixture(scope="module")
 def tables(spark):
     """Made-up words, some of which only occur in texts labelled toxic."""
