@@ -8,6 +8,9 @@ in the shared folder and the next one starts from those files.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,9 +58,26 @@ STAGES = [
 ]
 
 
+#: Rows that Spark hands to Python at once. Whole texts are long, and each task holds a batch several times.
+BATCH_ROWS = 1000
+
+
+@contextmanager
+def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Limits the rows handed to Python at once, for the jobs that run inside the block."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sharded corpus made from the documents of a folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+    with batches_of(spark, BATCH_ROWS):
+        for name, stage in STAGES:
+            docs = saved(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
     return docs
