@@ -8,8 +8,7 @@ in the shared folder and the next one starts from those files.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,17 +21,38 @@ from sparkprep.llm.toxicity import without_toxic
 from sparkprep.llm.words import saved
 from sparkprep.sources.tables import read_table
 
+#: Rows that Spark hands to Python at once. Whole texts are long, and each task holds a batch several times.
+BATCH_ROWS = 1000
+
+
+def in_small_batches(stage):
+    """The stage, with at most ``BATCH_ROWS`` rows handed to Python at once in the jobs that it runs."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, BATCH_ROWS)
+        try:
+            return stage(spark, docs, sf_dir)
+        finally:
+            spark.conf.set(setting, before)
+    return limited
+
 
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier trained on the folder's labels does not reject."""
     return without_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
     return without_near_duplicates(docs)
 
 
+@in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the folder's benchmark."""
     return without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
@@ -58,26 +78,9 @@ STAGES = [
 ]
 
 
-#: Rows that Spark hands to Python at once. Whole texts are long, and each task holds a batch several times.
-BATCH_ROWS = 1000
-
-
-@contextmanager
-def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Limits the rows handed to Python at once, for the jobs that run inside the block."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, rows)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sharded corpus made from the documents of a folder."""
     docs = read_table(spark, sf_dir, "documents")
-    with batches_of(spark, BATCH_ROWS):
-        for name, stage in STAGES:
-            docs = saved(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+    for name, stage in STAGES:
+        docs = saved(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
     return docs
