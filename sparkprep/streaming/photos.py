@@ -24,7 +24,8 @@ DAY_COUNTS_SCHEMA = T.StructType([
 def run_photo_stream(spark: SparkSession, folder: str, out: str, glob: str = "*.parquet",
                      max_files_per_trigger: int | None = None) -> None:
     """Consumes the photo files available now; appends accepted files to
-    ``catalog`` and each batch's per-day counts to ``counts``."""
+    ``catalog`` and each batch's per-day counts to ``counts``. ``folder`` may be
+    a pattern that names files or folders; ``glob`` selects files by their own name."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = batch.withColumn("day", utc_date(F.col("modified_at")))
@@ -58,5 +59,5 @@ def day_counts(spark: SparkSession, out: str) -> DataFrame:
 def photo_stream_quality_gate(spark: SparkSession, tables: str) -> DataFrame:
     """Per-day catalogue, decode and quality-gate counts from the photo stream."""
     out = run_folder(spark, "photo-stream")
-    run_photo_stream(spark, tables, out, glob="face_photos*.parquet")
+    run_photo_stream(spark, f"{tables.rstrip('/')}/face_photos*.parquet", out)
     return day_counts(spark, out)

@@ -164,3 +164,14 @@ def test_photo_stream_resumes_and_counts_per_day(spark, scratch):
     assert got == {("2026-03-01", 4, 3, 2, 1), ("2026-03-02", 3, 2, 1, 1)}
     catalog = spark.read.parquet(f"{out}/catalog")
     assert catalog.count() == 5 and catalog.select("path").distinct().count() == 5
+
+
+def test_photo_stream_reads_a_table_of_several_files(spark, scratch):
+    from sparkprep.sources.tables import PHOTOS_SCHEMA
+    from sparkprep.streaming import photos
+
+    # made-up files that are no photos
+    rows = [(f"f/{i}.txt", T0 + dt.timedelta(days=i % 2), 3, b"abc") for i in range(5)]
+    spark.createDataFrame(rows, PHOTOS_SCHEMA).repartition(2).write.parquet(f"{scratch}/face_photos.parquet")
+    got = {(r.day.day, r.n_files, r.n_catalogued) for r in photos.photo_stream_quality_gate(spark, scratch).collect()}
+    assert got == {(1, 3, 0), (2, 2, 0)}
