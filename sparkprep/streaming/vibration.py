@@ -69,7 +69,8 @@ def run_sample_stream(spark: SparkSession, samples_folder: str, files_path: str,
     uncatalogued files), ``rejected`` (files giving no recording), ``counts``
     (quality counts of each batch's new samples by class and hour) and, with
     ``keep_features``, the ``segments`` and ``features`` of the recordings that
-    each batch changed. Running it again with the same ``out`` resumes from its checkpoint."""
+    each batch changed. Running it again with the same ``out`` resumes from its checkpoint.
+    ``samples_folder`` may be a pattern that names files or folders."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -132,8 +133,8 @@ def stream_features(spark: SparkSession, out: str) -> DataFrame:
 
 def _tables_stream(spark: SparkSession, tables: str, name: str, features: bool) -> str:
     out = run_folder(spark, name)
-    run_sample_stream(spark, tables, f"{tables.rstrip('/')}/signal_files.parquet", out,
-                      glob="vibration_samples*.parquet", keep_features=features)
+    folder = tables.rstrip("/")
+    run_sample_stream(spark, f"{folder}/vibration_samples*.parquet", f"{folder}/signal_files.parquet", out, keep_features=features)
     return out
 
 

@@ -175,3 +175,19 @@ def test_photo_stream_reads_a_table_of_several_files(spark, scratch):
     spark.createDataFrame(rows, PHOTOS_SCHEMA).repartition(2).write.parquet(f"{scratch}/face_photos.parquet")
     got = {(r.day.day, r.n_files, r.n_catalogued) for r in photos.photo_stream_quality_gate(spark, scratch).collect()}
     assert got == {(1, 3, 0), (2, 2, 0)}
+
+
+def vibration_tables(spark, folder):
+    """The made-up samples and their catalog as tables of several files each."""
+    rows = [r for batch in sample_batches() for r in batch]
+    spark.createDataFrame(catalog_rows(True), SIGNAL_FILES_SCHEMA).repartition(2).write.parquet(f"{folder}/signal_files.parquet")
+    spark.createDataFrame(rows, SAMPLES_SCHEMA).repartition(3).write.parquet(f"{folder}/vibration_samples.parquet")
+
+
+def test_incremental_ingest_reads_a_table_of_several_files(spark, scratch):
+    from sparkprep.plans.vibration import vibration_ingest
+
+    vibration_tables(spark, scratch)
+    got, expected = (job(spark, scratch) for job in (stream.vibration_incremental_ingest, vibration_ingest))
+    assert got.count() == 30 + 36 + 14
+    assert got.exceptAll(expected.select(*got.columns)).count() == 0
