@@ -191,3 +191,9 @@ def test_incremental_ingest_reads_a_table_of_several_files(spark, scratch):
     got, expected = (job(spark, scratch) for job in (stream.vibration_incremental_ingest, vibration_ingest))
     assert got.count() == 30 + 36 + 14
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
+
+
+def test_stream_quality_reads_a_table_of_several_files(spark, scratch):
+    vibration_tables(spark, scratch)
+    got = stream.vibration_stream_quality(spark, scratch).groupBy("label").agg(F.sum("n_samples"), F.sum("n_nonfinite")).collect()
+    assert {tuple(r) for r in got} == {("Normal", 30, 0), ("IR", 36, 1), ("OR", 14, 0)}
