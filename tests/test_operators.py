@@ -383,3 +383,19 @@ def test_results_do_not_depend_on_partitioning(spark, parts):
         assert canon(stats.histogram(df, "v", ["g"], 7)) == canon(stats.histogram(ref, "v", ["g"], 7))
         assert canon(clean.drop_duplicate_rows(df, "id")) == canon(clean.drop_duplicate_rows(ref, "id"))
         assert canon(sampling.sample_n(df, "id", 50, 42)) == canon(sampling.sample_n(ref, "id", 50, 42))
+
+
+@pytest.mark.parametrize("dense_terms", [1024, 10])
+def test_near_duplicates_across_blocks_of_vectors(spark, monkeypatch, dense_terms):
+    for name, value in (("DENSE_TERMS_LIMIT", dense_terms), ("SMALL_BLOCK", 40), ("PRODUCT_ROWS", 16), ("PAIRS_AT_ONCE", 7)):
+        monkeypatch.setattr(text, name, value)
+    rng = np.random.default_rng(4)
+    base = rng.random((60, 20)) * (rng.random((60, 20)) < 0.6) + np.eye(60, 20)
+    unit = np.vstack([base, base + 0.12 * rng.random((60, 20)), base[:9]])
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    rows = [(int(i), f"t{j}", float(unit[i, j])) for i, j in zip(*np.nonzero(unit))]
+    found = text.near_duplicate_pairs(spark.createDataFrame(rows, "doc long, term string, weight double"), "doc", 0.95).collect()
+    close = unit @ unit.T
+    expected = {(i, j) for i, j in zip(*np.nonzero(np.round(close, 9) >= 0.95)) if i < j}
+    assert len(found) == len(expected) > 60 and {(r.email_a, r.email_b) for r in found} == expected
+    assert all(math.isclose(r.cosine, close[r.email_a, r.email_b], rel_tol=1e-12) for r in found)
