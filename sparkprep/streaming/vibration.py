@@ -117,6 +117,8 @@ def written_recordings(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_quality(spark: SparkSession, out: str) -> DataFrame:
+    if last_version(spark, f"{out}/counts") is None:  # no file has arrived
+        return spark.createDataFrame([], COUNTS_SCHEMA)
     counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{out}/counts")
     return counts.groupBy("label", "hour").agg(F.sum("n_samples").cast("long").alias("n_samples"),
                                                F.sum("n_nonfinite").cast("long").alias("n_nonfinite")) \
@@ -134,7 +136,9 @@ def stream_features(spark: SparkSession, out: str) -> DataFrame:
 def _tables_stream(spark: SparkSession, tables: str, name: str, features: bool) -> str:
     out = run_folder(spark, name)
     folder = tables.rstrip("/")
-    run_sample_stream(spark, f"{folder}/vibration_samples*.parquet", f"{folder}/signal_files.parquet", out, keep_features=features)
+    # every file of the table counts, whatever its name
+    run_sample_stream(spark, f"{folder}/vibration_samples*.parquet", f"{folder}/signal_files.parquet", out, glob="*",
+                      keep_features=features)
     return out
 
 

@@ -6,8 +6,10 @@ catalogued after its samples arrived.
 """
 
 import datetime as dt
+import glob
 import math
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -197,3 +199,14 @@ def test_stream_quality_reads_a_table_of_several_files(spark, scratch):
     vibration_tables(spark, scratch)
     got = stream.vibration_stream_quality(spark, scratch).groupBy("label").agg(F.sum("n_samples"), F.sum("n_nonfinite")).collect()
     assert {tuple(r) for r in got} == {("Normal", 30, 0), ("IR", 36, 1), ("OR", 14, 0)}
+
+
+def test_stream_quality_reads_files_of_any_name(spark, scratch):
+    vibration_tables(spark, f"{scratch}/written")
+    os.makedirs(f"{scratch}/vibration_samples.parquet")
+    shutil.copytree(f"{scratch}/written/signal_files.parquet", f"{scratch}/signal_files.parquet")
+    assert stream.vibration_stream_quality(spark, scratch).collect() == []  # a table without files
+    for i, part in enumerate(glob.glob(f"{scratch}/written/vibration_samples.parquet/*.parquet")):
+        shutil.copy(part, f"{scratch}/vibration_samples.parquet/00000{i}_0")
+    got = stream.vibration_stream_quality(spark, scratch).groupBy("label").agg(F.sum("n_samples"), F.sum("n_nonfinite")).collect()
+    assert {tuple(r) for r in got} == {("Normal", 30, 0), ("IR", 36, 1), ("OR", 14, 0)}
