@@ -18,6 +18,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ TOKENIZER = "word_bpe_49k.json"
 #: Documents and text bytes of a block, at most; one longer document is a block of its own.
 BLOCK_DOCUMENTS = 4096
 BLOCK_BYTES = 8_000_000
-#: Words whose ids a worker keeps at hand, besides those of the block in work.
+#: Words and parts of words whose ids a worker keeps at hand, besides those of the block in work.
 MOST_KNOWN_WORDS = 600_000
 #: Ids that are packed or unpacked at once; a multiple of eight, which fill whole bytes at any width.
 IDS_AT_ONCE = 1 << 20
@@ -104,14 +105,14 @@ class Encoder:
     That gives the ids of whole texts because the tokenizer drops white space,
     lower-cases, and never joins letters or digits with marks across a core's
     ends; only an apostrophe before a core can belong to it. New cores are encoded
-    in lines of many and told apart by their offsets.
+    in lines of many and told apart by their offsets. A text's ids are gathered by
+    the numbers of its words, so each block looks up a word once, however often it occurs.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[bytes, bytes] = {b"": b""}
+        self.words: dict[bytes, bytes] = {b"": b""}
 
     def _learn(self, parts: list[str]) -> None:
         encoding = self.tokenizer.encode(" ".join(parts), add_special_tokens=False)
@@ -119,32 +120,41 @@ class Encoder:
         cuts = np.searchsorted(begins, np.cumsum([len(w) + 1 for w in parts])).tolist()
         data, start = np.array(encoding.ids, np.uint32).tobytes(), 0
         for part, stop in zip(parts, cuts):
-            self.parts[part.encode()] = data[4 * start:4 * stop]
+            self.words[part.encode()] = data[4 * start:4 * stop]
             start = stop
 
     def _add(self, words: list[bytes]) -> None:
-        heads, cores, tails = [], [], []
+        whole, marked = [], []
         for word in words:
-            found = None if b"<|" in word else _PARTS.fullmatch(word)  # special tokens hold marks and letters
-            head, core, tail = found.groups() if found else (b"", word, b"")
-            heads.append(head)
-            cores.append(core)
-            tails.append(tail)
-        new = [p.decode() for p in set(cores).union(heads, tails) - self.parts.keys()]
+            # special tokens hold marks and letters
+            found = None if word.isalnum() or b"<|" in word else _PARTS.fullmatch(word)
+            if found and len(found[2]) < len(word):
+                marked.append((word, *found.groups()))
+            else:
+                whole.append(word)
+        parts = {part for _, *three in marked for part in three}
+        new = [p.decode() for p in parts.union(whole) - self.words.keys()]
         for start in range(0, len(new), 1000):
             self._learn(new[start:start + 1000])
-        ids = self.parts.__getitem__
-        self.words.update(zip(words, [a + b + c for a, b, c in zip(map(ids, heads), map(ids, cores), map(ids, tails))]))
+        ids = self.words
+        ids.update([(word, ids[head] + ids[core] + ids[tail]) for word, head, core, tail in marked])
 
     def encode(self, texts: list[bytes], end_id: int) -> list[np.ndarray]:
-        for known in (self.words, self.parts):
-            while len(known) > MOST_KNOWN_WORDS:
-                known.popitem()  # the last learned are the rarest
+        while len(self.words) > MOST_KNOWN_WORDS:
+            self.words.popitem()  # the last learned are the rarest
+        whole = pa.array(texts, pa.large_string())
         # the tokenizer lower-cases all but special tokens, which start with these marks
-        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        self._add(list(set().union(*split) - self.words.keys()))
-        end, ids = np.array([end_id], np.uint32).tobytes(), self.words.__getitem__
-        return [np.frombuffer(b"".join([*map(ids, words), end]), np.uint32) for words in split]
+        split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(whole, "<|"), whole, pc.ascii_lower(whole)))
+        numbered = split.flatten().dictionary_encode()
+        words = numbered.dictionary.cast(pa.large_binary()).to_pylist()
+        self._add([word for word in words if word not in self.words])
+        ids = pa.array([*map(self.words.__getitem__, words), np.array([end_id], np.uint32).tobytes()], pa.large_binary())
+        ends = np.cumsum(pc.list_value_length(split).to_numpy(), dtype=np.int64)
+        taken = ids.take(pa.array(np.insert(numbered.indices.to_numpy(), ends, len(words))))
+        _, offsets, data = taken.buffers()
+        # each document also has an end
+        stops = np.frombuffer(offsets, np.int64)[ends + np.arange(1, len(texts) + 1)] // 4
+        return np.split(np.frombuffer(data, np.uint32, stops[-1]), stops[:-1])
 
 
 @cache

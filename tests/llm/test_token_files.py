@@ -44,6 +44,24 @@ def test_words_are_encoded_as_in_whole_texts(monkeypatch):
             assert [f.tolist() for f in found] == expected
 
 
+def test_a_repeated_word_is_looked_up_once():
+    from sparkprep.llm import token_files
+
+    class Counted(dict):
+        lookups = 0
+
+        def __getitem__(self, word):
+            self.lookups += 1
+            return super().__getitem__(word)
+
+    known = token_files.Encoder(TOKENIZER)
+    known.words = Counted(known.words)
+    texts = ["two words " * 500, "", " words\ttwo\n"]
+    expected = [known.tokenizer.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+    assert [f.tolist() for f in known.encode([t.encode() for t in texts], 2)] == expected
+    assert known.words.lookups <= 10
+
+
 def test_files_hold_what_the_tokenizer_gives(spark, scratch):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(TOKENIZER)
